@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskframe.features.payments import PAYMENT_COUNT, PAYMENT_SPEC, PREFIX, VERSION, VERSION_COUNT, with_measures
 from riskframe.operators.columns import aggregate, project
@@ -13,45 +14,51 @@ from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import APPLICANT
 from riskframe.workspace import checkpoint
 
+_MOMENTS = moments_of_rows(PAYMENT_SPEC)
+_COUNTS = {"last_batch": "INT", PAYMENT_COUNT: "BIGINT", VERSION_COUNT: "BIGINT"}
 
-def apply_payment_batch(payments: DataFrame, batch: int, folder: str) -> DataFrame:
-    """Add a numbered batch to the block in ``folder``, starting one if there is none. Return the block.
 
-    Only the applicants in the batch are rewritten. Batches come in rising order, and applying one again,
-    also after a crash halfway, changes nothing.
+class StoredPaymentBlock:
+    """The repayment block in ``folder``, as two tables.
 
-    Two tables make up the block. One holds each applicant's moments. The other holds the schedule
-    versions seen so far, one per row, so that their count stays exact without a set per applicant.
+    One holds each applicant's moments. The other holds the schedule versions seen so far, one per row, so
+    that their count stays exact without a set per applicant.
     """
-    spark = payments.sparkSession
-    moments = KeyedTable(spark, f"{folder}/moments", [APPLICANT], _batch_moments(payments, batch).schema)
-    versions = KeyedTable(spark, f"{folder}/versions", [APPLICANT, VERSION], _versions(payments).schema)
 
-    applied = moments.versions()
-    if batch not in applied:
-        concerned = None
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        columns = {APPLICANT: "BIGINT"} | _COUNTS | dict.fromkeys(_MOMENTS, "DOUBLE")
+        moments = StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, sql_type in columns.items()))
+        schedules = StructType.fromDDL(f"{APPLICANT} BIGINT, {VERSION} DOUBLE")
+        self.moments = KeyedTable(spark, f"{folder}/moments", [APPLICANT], moments)
+        self.schedules = KeyedTable(spark, f"{folder}/schedules", schedules.names, schedules)
+
+    def apply(self, payments: DataFrame, batch: int) -> None:
+        """Add a batch, rewriting only the applicants in it.
+
+        Batches come in rising order. Applying one again, also after a crash halfway, changes nothing.
+        """
+        applied = self.moments.versions()
+        if batch in applied:
+            return
+        counts = {"last_batch": str(batch), PAYMENT_COUNT: "count(1)"}
+        fresh, concerned = aggregate(with_measures(payments), [APPLICANT], counts | _MOMENTS), None
         if applied:
-            payments = checkpoint(payments)
-            concerned = key_filter(payments.select(APPLICANT))
-        known = versions.read(concerned, before=batch)
-        versions.upsert(_versions(payments).join(known, [APPLICANT, VERSION], "left_anti"), batch)
+            fresh = checkpoint(fresh)
+            concerned = key_filter(fresh.select(APPLICANT))
+
+        seen = payments.select(APPLICANT, VERSION).dropna().distinct()
+        self.schedules.upsert(seen.join(self.schedules.read(concerned, batch), seen.columns, "left_anti"), batch)
+        first_seen = self.schedules.changed_by(batch).selectExpr(APPLICANT, f"1L AS {VERSION_COUNT}")
 
-        parts = [moments.read(concerned), _batch_moments(payments, batch), versions.read(concerned)]
         totals = {
             "last_batch": "max(last_batch)",
             PAYMENT_COUNT: f"sum({PAYMENT_COUNT})",
-            VERSION_COUNT: f"count({VERSION})",
+            VERSION_COUNT: f"coalesce(sum({VERSION_COUNT}), 0)",
         }
-        moments.upsert(aggregate(union_all(parts), [APPLICANT], totals | moments_of_pairs(PAYMENT_SPEC)), batch)
-
-    counts = {name: name for name in (APPLICANT, "last_batch", PAYMENT_COUNT, VERSION_COUNT)}
-    return project(moments.read(), counts | statistics_of_moments(PAYMENT_SPEC, PREFIX))
-
-
-def _batch_moments(payments: DataFrame, batch: int) -> DataFrame:
-    counts = {"last_batch": str(batch), PAYMENT_COUNT: "count(1)", VERSION_COUNT: "0L"}
-    return aggregate(with_measures(payments), [APPLICANT], counts | moments_of_rows(PAYMENT_SPEC))
-
+        parts = union_all([self.moments.read(concerned), fresh, first_seen])
+        self.moments.upsert(aggregate(parts, [APPLICANT], totals | moments_of_pairs(PAYMENT_SPEC)), batch)
 
-def _versions(payments: DataFrame) -> DataFrame:
-    return payments.select(APPLICANT, VERSION).dropna().distinct()
+    def read(self) -> DataFrame:
+        """The block as a build from all applied rows would give it, with each applicant's ``last_batch``."""
+        counts = {name: name for name in (APPLICANT, *_COUNTS)}
+        return project(self.moments.read(), counts | statistics_of_moments(PAYMENT_SPEC, PREFIX))

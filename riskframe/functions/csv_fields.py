@@ -47,7 +47,7 @@ def inferred_type(value: str) -> str:
     Integers with a gap make a DOUBLE column, and so does a column with no value at all.
     """
     width = (
-        f"CASE WHEN {strictly_typed(value, 'BIGINT')} IS NOT NULL THEN 1 "
+        f"CASE WHEN NOT contains({value}, '.') AND {strictly_typed(value, 'BIGINT')} IS NOT NULL THEN 1 "
         f"WHEN {value} IS NULL OR {value} RLIKE {_NUMBER} THEN 2 ELSE 3 END"
     )
     return f"elt(coalesce(max({width}), 2), {', '.join(map(text, INFERRED_TYPES))})"

@@ -31,3 +31,9 @@ def array(items: Iterable[str], element_type: str) -> str:
     """Spell an array of expressions, each cast to ``element_type``. It may be empty."""
     elements = ", ".join(f"CAST({item} AS {element_type})" for item in items)
     return f"array({elements})" if elements else f"CAST(array() AS ARRAY<{element_type}>)"
+
+
+def numbers(values: Iterable[float], element_type: str) -> str:
+    """Spell a long array of constants as a single string, which Spark analyses at no cost per element."""
+    listed = ",".join(map(repr, values))
+    return f"CAST(split('{listed}', ',') AS ARRAY<{element_type}>)" if listed else array([], element_type)

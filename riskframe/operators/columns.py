@@ -10,9 +10,9 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from riskframe.functions.literals import quote
 
@@ -61,7 +61,7 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def project(df: DataFrame, expressions: Expressions) -> DataFrame:
     """Select all the expressions in a single projection."""
-    return _with_feature_names(df.selectExpr(*_aliased(expressions)), list(expressions))
+    return df.select(*_named(expressions))
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], aggregates: Expressions) -> DataFrame:
@@ -70,19 +70,11 @@ def aggregate(df: DataFrame, keys: Sequence[str], aggregates: Expressions) -> Da
     Spark combines rows inside each task before the shuffle, so a key that holds much of the table sends
     one row per task and cannot overload the task that finishes it.
     """
-    grouped = df.groupBy(*keys).agg(*map(F.expr, _aliased(aggregates)))
-    return _with_feature_names(grouped, [*keys, *aggregates])
+    return df.groupBy(*map(quote, keys)).agg(*_named(aggregates))
 
 
-def _aliased(expressions: Expressions) -> list[str]:
-    return [f"{sql} AS {quote(name)}" for name, sql in zip(column_names(expressions), expressions.values())]
-
-
-def _with_feature_names(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    if df.columns == features:
-        return df
-    fields = [
-        field if field.name == name else StructField(field.name, field.dataType, True, {_FEATURE: name})
-        for field, name in zip(df.schema, features)
+def _named(expressions: Expressions) -> list[Column]:
+    return [
+        F.expr(f"{sql} AS {quote(name)}") if name == feature else F.expr(sql).alias(name, metadata={_FEATURE: feature})
+        for name, (feature, sql) in zip(column_names(expressions), expressions.items())
     ]
-    return df.to(StructType(fields))

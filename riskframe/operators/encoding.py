@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.errors import UnfitDataError
 from riskframe.functions.arithmetic import count_true
-from riskframe.functions.literals import quote, text
+from riskframe.functions.literals import array, quote, text
 from riskframe.operators.columns import Expressions, aggregate, features_of, project, text_columns
 from riskframe.operators.reshape import listing, summarise_columns, union_all
 
@@ -43,6 +43,13 @@ class Vocabulary:
         """Map each indicator name to its 0/1 expression."""
         return {name: f"CAST({test} AS TINYINT)" for name, test in self.conditions(with_missing).items()}
 
+    def set_indicators(self) -> str:
+        """An expression that lists, for a row whose texts are all known, the indicators that are 1."""
+        names = [
+            f"concat({text(column)}, '_', coalesce({quote(column)}, '{MISSING_LABEL}'))" for column in self.categories
+        ]
+        return array(names, "STRING")
+
     def unseen_count(self) -> str:
         """An expression for how many of a row's texts the vocabulary lacks."""
         unseen = [

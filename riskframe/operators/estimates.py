@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.literals import numbers
 from riskframe.operators.columns import Expressions, aggregate
 from riskframe.operators.metrics import curve_areas, pr_curve
 from riskframe.operators.ordering import small_running_totals
@@ -63,8 +64,8 @@ def thinned_pr_curve(df: DataFrame, label: str, value: str, points: int = 100) -
 
 
 def _quantiles(value: str, first_step: int, steps: int) -> str:
-    shares = ",".join(str(step / steps) for step in range(first_step, steps + 1))
-    return f"percentile_approx({value}, CAST(split('{shares}', ',') AS ARRAY<DOUBLE>), {SKETCH_ACCURACY})"
+    shares = numbers((step / steps for step in range(first_step, steps + 1)), "DOUBLE")
+    return f"percentile_approx({value}, {shares}, {SKETCH_ACCURACY})"
 
 
 def _with_predecessors(edges: Sequence[float]) -> np.ndarray:
@@ -78,7 +79,7 @@ def _edges_below(value: str, edges: Sequence[float]) -> Column:
 
     @F.arrow_udf("int")
     def search(values: pa.Array) -> pa.Array:
-        numbers = values.to_numpy(zero_copy_only=False)
-        return pa.array(np.searchsorted(ladder, numbers).astype(np.int32), mask=np.isnan(numbers))
+        sought = values.to_numpy(zero_copy_only=False)
+        return pa.array(np.searchsorted(ladder, sought).astype(np.int32), mask=np.isnan(sought))
 
     return search(F.expr(f"CAST({value} AS DOUBLE)"))

@@ -23,10 +23,9 @@ def attach(base: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
 
 
 def key_filter(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Prepare the distinct rows of ``keys`` for semi-joins that pick rows out of large tables.
+    """Prepare ``keys`` for semi-joins that pick rows out of large tables.
 
-    The keys are counted first. A few are broadcast, so the large side is only scanned; many are left to
-    an ordinary shuffle join.
+    The keys are counted first. A few are broadcast, so the large side is only scanned. Many are left to a
+    shuffle join, without their repeats, so that no key can crowd a task.
     """
-    distinct = keys.distinct()
-    return F.broadcast(distinct) if distinct.count() <= max_broadcast else distinct
+    return F.broadcast(keys) if keys.count() <= max_broadcast else keys.distinct()

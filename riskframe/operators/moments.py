@@ -11,9 +11,9 @@ from collections.abc import Iterator
 from riskframe.functions.arithmetic import defined
 from riskframe.operators.rollups import Spec
 
-# How each moment is taken from rows.
+# How each moment is taken from rows. All are doubles.
 _FROM_ROWS = {
-    "n": "count({column})",
+    "n": "CAST(count({column}) AS DOUBLE)",
     "min": "CAST(min({column}) AS DOUBLE)",
     "max": "CAST(max({column}) AS DOUBLE)",
     "sum": "sum(CAST({column} AS DOUBLE))",
@@ -22,7 +22,7 @@ _FROM_ROWS = {
 
 # How it is taken from at most two earlier results for the same key.
 _MEAN = "try_divide({column}_sum, {column}_n)"
-_PAIR_WEIGHT = "try_divide(CAST(min({column}_n) AS DOUBLE) * max({column}_n), sum({column}_n))"
+_PAIR_WEIGHT = "try_divide(min({column}_n) * max({column}_n), sum({column}_n))"
 _FROM_PAIR = {
     "n": "sum({column}_n)",
     "min": "min({column}_min)",

@@ -25,6 +25,7 @@ BAND_ROWS = 1 << 16
 _PARTITION_STRIDE = 1 << 33
 # Spark finishes a top-k on one task, which is the cheapest way only while k is small.
 _MAX_TOP_K = 100_000
+_TOP_K_ROWS_PER_TASK = 4_000
 
 
 def in_bands(df: DataFrame, order: Order, band_rows: int = BAND_ROWS) -> DataFrame:
@@ -50,7 +51,7 @@ def with_position(df: DataFrame, order: Order) -> tuple[DataFrame, int]:
 def first_rows(df: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows in ``order``, fixed in a checkpoint so that every reader sees the same ties."""
     if limit <= _MAX_TOP_K:
-        return checkpoint(df.orderBy(*order).limit(limit))
+        return checkpoint(df.orderBy(*order).limit(limit).repartition(1 + limit // _TOP_K_ROWS_PER_TASK))
     distinct = checkpoint(df.withColumn("_copy", F.monotonically_increasing_id()))
     ranked, _ = with_position(distinct, [*order, "_copy"])
     return ranked.filter(F.col("position") < limit).drop("position", "_copy")

@@ -58,15 +58,21 @@ def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"array({', '.join(map(sketch, columns))}) AS columns").selectExpr("inline(columns)")
 
 
-def audit_link(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def count_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per combination of ``keys``: ``n_rows``, and ``n_different``, in which repeated rows count once."""
+    copies = aggregate(table, table.columns, {"_copies": "count(1)"})
+    return aggregate(copies, keys, {"n_rows": "sum(_copies)", "n_different": "count(1)"})
+
+
+def audit_link(child_counts: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row on a many-to-one link: repeated rows, the largest group, orphans and childless parents.
 
-    Both tables meet in a grouping and not in a join, so a dominant key is counted where its rows lie.
+    ``child_counts`` comes from ``count_rows``. It meets the parent in a grouping and not in a join, so a
+    key that dominates either side is counted where its rows lie.
     """
-    copies = child.groupBy(*map(quote, child.columns)).count()
     sides = [
-        copies.selectExpr(key, "count AS n_rows", "1 AS n_different", "false AS in_parent"),
-        parent.selectExpr(key, "0L AS n_rows", "0 AS n_different", "true AS in_parent"),
+        child_counts.selectExpr(key, "n_rows", "n_different", "false AS in_parent"),
+        parent.selectExpr(key, "0L AS n_rows", "0L AS n_different", "true AS in_parent"),
     ]
     per_key = {"n_rows": "sum(n_rows)", "n_different": "sum(n_different)", "in_parent": "bool_or(in_parent)"}
     findings = {

@@ -22,6 +22,11 @@ def listing(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def collected(summary: DataFrame) -> DataFrame:
+    """Compute a summary of a few rows now, so that it is not computed again and Spark knows its size."""
+    return listing(summary.sparkSession, summary.collect(), summary.schema)
+
+
 def melt(
     df: DataFrame,
     values: Expressions,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.features.applications import form_numbers, pooled_applications, stack_applications
 from riskframe.operators.columns import aggregate, numeric_features, text_columns
 from riskframe.operators.encoding import INDICATOR_NAME, indicator_counts
-from riskframe.operators.profiling import audit_link, estimate_distinct, estimate_quantiles, profile_numbers
+from riskframe.operators.profiling import audit_link, count_rows, estimate_distinct, estimate_quantiles, profile_numbers
 from riskframe.operators.reshape import stack, summarise_columns, union_all, with_every
 from riskframe.sources.schemas import (
     APPLICANT,
@@ -28,7 +28,7 @@ from riskframe.sources.schemas import (
     TRAIN,
 )
 from riskframe.sources.tables import read_table, read_tables
-from riskframe.workspace import map_concurrently
+from riskframe.workspace import checkpoint, map_concurrently
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 _ID_PREFIX = "sk_id_"
@@ -47,8 +47,11 @@ def source_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys that the feature job trusts: orphans, childless parents, repeats and oversized groups."""
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
     tables[APPLICATION] = union_all(tables[name].select(APPLICANT) for name in APPLICATION_TABLES)
+    counts = {child: count_rows(tables[child], [key]) for child, _, key in _LINKS if child != PAYMENTS}
+    # The largest table has two links, and is searched for repeats only once.
+    counts[PAYMENTS] = checkpoint(count_rows(tables[PAYMENTS], [APPLICANT, LOAN]))
     return union_all(
-        audit_link(tables[child], tables[parent], key).selectExpr(
+        audit_link(counts[child], tables[parent], key).selectExpr(
             f"'{child}' AS child_table", f"'{parent}' AS parent_table", "*"
         )
         for child, parent, key in _LINKS

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features import bureau, payments, previous
-from riskframe.features.applications import DERIVED, DEVIATION, pooled_applications
+from riskframe.features.applications import DERIVED, DEVIATION, application_expressions, pooled_applications
 from riskframe.features.matrix import encode, fit_encoding
-from riskframe.functions.literals import text
-from riskframe.operators.columns import aggregate, features_of
-from riskframe.operators.encoding import Vocabulary, fit_vocabulary, holds
+from riskframe.operators.columns import aggregate, features_of, project
+from riskframe.operators.encoding import fit_vocabulary, holds
 from riskframe.operators.joins import attach
 from riskframe.operators.narrowing import narrowed
 from riskframe.operators.reshape import melt
@@ -35,16 +34,13 @@ def application_features(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the wide applicant block. Return its derived figures and the names of each row's set indicators."""
     applications = pooled_applications(read_tables(spark, data_dir, APPLICATION_TABLES))
     encoding = fit_encoding(applications)
-    block = encode(applications, encoding)
-    _store_narrowed(block, "application", output_dir)
-
-    columns = features_of(block)
-    set_indicators = []
-    for column, values in encoding.vocabularies[APPLICATION].categories.items():
-        choices = (f"WHEN {columns[name]} = 1 THEN {text(name)}" for name in Vocabulary({column: values}).conditions())
-        set_indicators.append(f"CASE {' '.join(choices)} END")
-    indicators = f"array({', '.join(set_indicators)}) AS indicators"
-    return block.selectExpr(APPLICANT, LABEL, "days_employed", *DERIVED, DEVIATION, indicators)
+    _store_narrowed(encode(applications, encoding), "application", output_dir)
+
+    vocabulary = encoding.vocabularies[APPLICATION]
+    features = application_expressions(applications, vocabulary, encoding.deviation_mean)
+    shown = {name: features[name] for name in ("days_employed", *DERIVED, DEVIATION)}
+    identity = {APPLICANT: APPLICANT, LABEL: LABEL}
+    return project(applications, identity | shown | {"indicators": vocabulary.set_indicators()})
 
 
 def balance_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

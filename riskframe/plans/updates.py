@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.bureau_merge import merge_records, open_credit_table
-from riskframe.features.payment_refresh import apply_payment_batch
+from riskframe.features.payment_refresh import StoredPaymentBlock
 from riskframe.features.payments import PAYMENT_COUNT, VERSION_COUNT
 from riskframe.sources.deliveries import good_records, infer_file_types, parse_files, store_by_verdict
 from riskframe.sources.schemas import APPLICANT, BUREAU, BUREAU_TYPES, CREDIT, DELIVERIES, PAYMENTS
@@ -48,8 +48,8 @@ def merge_bureau_deliveries(spark: SparkSession, data_dir: str, output_dir: str
 def refresh_installment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the repayment block of the older history, then bring it up to date month by month."""
     history = read_table(spark, data_dir, PAYMENTS)
-    folder = output_folder(spark, "repayment-refresh", output_dir)
+    block = StoredPaymentBlock(spark, output_folder(spark, "repayment-refresh", output_dir))
     for number, due in enumerate(MONTHLY_BATCHES):
-        block = apply_payment_batch(history.filter(due), number, folder)
+        block.apply(history.filter(due), number)
     shown = ("instal_dpd_max", "instal_dpd_mean", "instal_amt_payment_sum", "instal_payment_diff_var")
-    return block.select(APPLICANT, "last_batch", PAYMENT_COUNT, VERSION_COUNT, *shown)
+    return block.read().select(APPLICANT, "last_batch", PAYMENT_COUNT, VERSION_COUNT, *shown)

@@ -27,7 +27,7 @@ GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
 _LINE = ("line_id", "file_name", "line_no")
 _IS_RECORD = "line_no != 1 AND line_text != ''"
-_HEADER_NAMES = f"transform({split_fields('line_text')}, field -> {unquoted('field')})"
+_UNQUOTED_FIELDS = f"transform({split_fields('line_text')}, field -> {unquoted('field')})"
 
 
 def parse_lines(lines: DataFrame, types: Mapping[str, str], required: tuple[str, ...]) -> DataFrame:
@@ -37,20 +37,13 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], required: tuple[str,
     too many fields, holds a value that does not fit its column, or lacks a ``required`` value. Only bad
     records keep their ``line_text``, and have a ``reason``. ``lines`` may be a stream.
     """
-    split = lines.selectExpr(*_LINE, "line_text", f"{split_fields('line_text')} AS _fields")
-    kept = (*_LINE, "line_text", "_width")
-    texts = {name: f"_text{position}" for position, name in enumerate(types)}
-    fields = split.selectExpr(
-        *kept[:-1],
-        "size(_fields) AS _width",
-        *(f"{unquoted(f'get(_fields, {position})')} AS {raw}" for position, raw in enumerate(texts.values())),
-    )
-    present = fields.selectExpr(*kept, *(f"{unless_missing(raw)} AS {raw}" for raw in texts.values()))
-    typed = present.selectExpr(
+    fields = f"transform({_UNQUOTED_FIELDS}, field -> {unless_missing('field')}) AS _fields"
+    texts = {name: f"get(_fields, {position})" for position, name in enumerate(types)}
+    typed = lines.selectExpr(*_LINE, "line_text", fields).selectExpr(
         "*", *(f"{strictly_typed(raw, types[name])} AS {quote(name)}" for name, raw in texts.items())
     )
 
-    faults = {f"_width > {len(types)}": f"more than {len(types)} fields"}
+    faults = {f"size(_fields) > {len(types)}": f"more than {len(types)} fields"}
     faults |= {
         f"{raw} IS NOT NULL AND {quote(name)} IS NULL": f"{name} is not a valid {types[name]}"
         for name, raw in texts.items()
@@ -76,7 +69,7 @@ def parse_files(lines: DataFrame, types: Mapping[str, str], required: tuple[str,
     """
     expected = array(map(text, types), "STRING")
     headers = lines.filter("line_no = 1")
-    foreign = headers.filter(f"transform({_HEADER_NAMES}, name -> lower(name)) != {expected}")
+    foreign = headers.filter(f"transform({_UNQUOTED_FIELDS}, name -> lower(name)) != {expected}")
     if foreign.isEmpty():
         return parse_lines(lines, types, required)
     files = foreign.select("file_name")
@@ -120,7 +113,7 @@ def infer_file_types(lines: DataFrame) -> DataFrame:
     figures = {"n_lines": "count(1)", "n_present": "count(value)", "sql_type": inferred_type("value")}
     seen = aggregate(values, ["file_name", "width", "place"], figures)
 
-    headers = lines.filter("line_no = 1").selectExpr("file_name", f"{_HEADER_NAMES} AS names")
+    headers = lines.filter("line_no = 1").selectExpr("file_name", f"{_UNQUOTED_FIELDS} AS names")
     widths = headers.selectExpr("file_name", "size(names) AS header_width")
     fitting = seen.join(widths, "file_name").filter("width <= header_width")
     per_column = {

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskframe.errors import UnfitDataError
-from riskframe.operators.reshape import listing, stack
+from riskframe.operators.reshape import listing
 from riskframe.sources.folders import finished_attempts, write_attempt
 
 _FULL, _CHANGES = "full", "changes"
+_VERSION = "_version"
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class KeyedTable:
 
     A version holds only the rows that it changes, so its cost follows the batch and not the table. After
     ``max_changes`` of those, the next version is a full copy, which keeps reads short. Folders older than
-    the last full copy are never read again and may be expired by the storage's own retention rules.
+    the last full copy but one are never read again, and the storage's own retention rules may expire them.
     """
 
     spark: SparkSession
@@ -34,58 +35,57 @@ class KeyedTable:
     def versions(self) -> list[int]:
         """The versions written so far, oldest first."""
         full, changes = self._stored()
-        return sorted([*full, *changes])
+        return sorted(full | changes)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, one per key, in place of older ones. Writing a version again changes nothing."""
         full, changes = self._stored()
-        if version in full or version in changes:
+        if version in full | changes:
             return
-        if any(version < stored for stored in [*full, *changes]):
+        if version < max(full | changes, default=version):
             raise UnfitDataError(f"{self.folder} already has a version later than {version}.")
-        if not full:
-            write_attempt(rows, self.folder, _FULL, version)
-        elif sum(stored > max(full) for stored in changes) < self.max_changes:
-            write_attempt(rows, self.folder, _CHANGES, version)
+        stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        live = self._live_folders()
+        if not live:
+            write_attempt(stamped, self.folder, _FULL, version)
+        elif len(live) <= self.max_changes:
+            write_attempt(stamped, self.folder, _CHANGES, version)
         else:
-            write_attempt(self._newest({version - 1: self.read(), version: rows}), self.folder, _FULL, version)
+            write_attempt(self._newest(stamped.unionByName(self._scan(live))), self.folder, _FULL, version)
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those as they were ``before`` a version.
 
         ``keys``, a table of some of the key columns, picks rows before any versions are compared.
         """
-        full, changes = (
-            {version: path for version, path in kind.items() if before is None or version < before}
-            for kind in self._stored()
-        )
-        if not full:
+        live = self._live_folders(before)
+        if not live:
             return listing(self.spark, [], self.schema)
+        rows = self._scan(live) if keys is None else self._scan(live).join(keys, keys.columns, "left_semi")
+        return (rows if len(live) == 1 else self._newest(rows)).select(*self.schema.names)
 
-        def load(path: str) -> DataFrame:
-            rows = self.spark.read.schema(self.schema).parquet(path)
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
-
-        base = load(full[max(full)])
-        later = {version: load(path) for version, path in changes.items() if version > max(full)}
-        if not later:
-            return base
-        changed_keys = stack(later, "_version").select(*self.key)
-        return self._newest(later).unionByName(base.join(changed_keys, list(self.key), "left_anti"))
-
-    def written_by(self, version: int) -> DataFrame:
-        """The rows in one version's files: all that it changed, and in a full copy the others too."""
+    def changed_by(self, version: int) -> DataFrame:
+        """The rows that one version inserted or replaced."""
         full, changes = self._stored()
-        return self.spark.read.schema(self.schema).parquet((full | changes)[version])
+        return self._scan([(full | changes)[version]]).filter(F.col(_VERSION) == version).drop(_VERSION)
 
     def _stored(self) -> tuple[dict[int, str], dict[int, str]]:
-        return (
-            finished_attempts(self.spark, self.folder, _FULL),
-            finished_attempts(self.spark, self.folder, _CHANGES),
+        full, changes = (finished_attempts(self.spark, self.folder, kind) for kind in (_FULL, _CHANGES))
+        return full, changes
+
+    def _live_folders(self, before: int | None = None) -> list[str]:
+        """The last full copy and the changes after it."""
+        full, changes = (
+            {version: path for version, path in kind.items() if before is None or version < before}
+            for kind in self._stored()
         )
+        if not full:
+            return []
+        return [full[max(full)], *(path for version, path in changes.items() if version > max(full))]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, StructField(_VERSION, LongType())])).parquet(*folders)
 
-    def _newest(self, versions: dict[int, DataFrame]) -> DataFrame:
-        if len(versions) == 1:
-            return next(iter(versions.values()))
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return stack(versions, "_version").withColumn("_age", age).filter("_age = 1").drop("_age", "_version")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).filter("_age = 1").drop("_age")

@@ -9,14 +9,19 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_PACKAGES = ("riskframe.plans", "riskframe.streaming")
+_SOURCES = {
+    source.name.removesuffix(".sql"): source
+    for package in ("riskframe.plans", "riskframe.streaming")
+    for source in (files(package) / "sql").iterdir()
+}
 _MENTION = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the job's result. It cannot for estimates and fitted models."""
+    return name in _SOURCES
+
+
 def statement(name: str) -> str:
     """The SQL of a job, with the statements that it mentions written out."""
-    for package in _PACKAGES:
-        source = files(package) / "sql" / f"{name}.sql"
-        if source.is_file():
-            return _MENTION.sub(lambda mention: statement(mention[1]), source.read_text("utf-8"))
-    raise KeyError(f"No SQL states the result of {name}.")
+    return _MENTION.sub(lambda mention: statement(mention[1]), _SOURCES[name].read_text("utf-8"))

@@ -65,7 +65,7 @@ def maintain_balance_rollup(stream: DataFrame, credits: DataFrame, folder: str)
 
     def store(changed_credits: DataFrame, number: int) -> None:
         commit(owned, changed_credits.join(links, CREDIT), number)
-        concerned = key_filter(owned.written_by(number).select(APPLICANT))
+        concerned = key_filter(owned.changed_by(number).select(APPLICANT))
         rollup.upsert(aggregate(owned.read(concerned), [APPLICANT], means), number)
 
     return StreamJob(per_credit.writeStream.outputMode("update").foreachBatch(store), folder, rollup.read)

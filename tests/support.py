@@ -67,6 +67,11 @@ def with_column(table: pa.Table, name: str, values: Iterable) -> pa.Table:
     return table.set_column(table.schema.get_field_index(name), field, pa.array(values, field.type))
 
 
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def read_csv_folder(folder: str | Path) -> list[list[str]]:
     """The header and then all records of a folder of headed CSV files, in file order."""
     parts = []
@@ -105,7 +110,10 @@ def _shape(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    columns = [pc.binary_join(column, "\n") if pa.types.is_list(column.type) else column for column in table.columns]
+    columns = [
+        pa.array(map(repr, column.to_pylist()), pa.string()) if pa.types.is_list(column.type) else column
+        for column in table.columns
+    ]
     exact = [column for column in columns if not pa.types.is_floating(column.type)]
     coarse = [column.cast(pa.float32(), safe=False) for column in columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(position): column for position, column in enumerate(exact + coarse)})
