@@ -7,15 +7,14 @@ from pyspark.sql.types import StructType
 
 from riskframe.features.payments import PAYMENT_COUNT, PAYMENT_SPEC, PREFIX, VERSION, VERSION_COUNT, with_measures
 from riskframe.operators.columns import aggregate, project
-from riskframe.operators.joins import key_filter
+from riskframe.operators.joins import attach, key_filter
 from riskframe.operators.moments import moments_of_pairs, moments_of_rows, statistics_of_moments
-from riskframe.operators.reshape import union_all
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import APPLICANT
-from riskframe.workspace import checkpoint
+from riskframe.workspace import checkpoint, run_concurrently
 
 _MOMENTS = moments_of_rows(PAYMENT_SPEC)
-_COUNTS = {"last_batch": "INT", PAYMENT_COUNT: "BIGINT", VERSION_COUNT: "BIGINT"}
+_COUNTS = {"last_batch": "INT", PAYMENT_COUNT: "BIGINT"}
 
 
 class StoredPaymentBlock:
@@ -33,32 +32,34 @@ class StoredPaymentBlock:
         self.schedules = KeyedTable(spark, f"{folder}/schedules", schedules.names, schedules)
 
     def apply(self, payments: DataFrame, batch: int) -> None:
-        """Add a batch, rewriting only the applicants in it.
+        """Add a batch, updating the applicants in it and inserting those who are new.
 
-        Batches come in rising order. Applying one again, also after a crash halfway, changes nothing.
+        Batches come in rising order. Each table takes a batch once, so applying it again changes nothing,
+        and after a crash completes only the half that is missing.
         """
+        seen = payments.select(APPLICANT, VERSION).dropna().distinct()
+        run_concurrently(
+            payments.sparkSession,
+            lambda: self._add_moments(payments, batch),
+            lambda: self.schedules.upsert(seen, batch),
+        )
+
+    def read(self) -> DataFrame:
+        """The block as a build from all applied rows would give it, with each applicant's ``last_batch``."""
+        schedules = aggregate(self.schedules.read(), [APPLICANT], {VERSION_COUNT: "count(1)"})
+        counts = {name: name for name in (APPLICANT, *_COUNTS)} | {VERSION_COUNT: f"coalesce({VERSION_COUNT}, 0)"}
+        block = attach(self.moments.read(), [schedules], APPLICANT)
+        return project(block, counts | statistics_of_moments(PAYMENT_SPEC, PREFIX))
+
+    def _add_moments(self, payments: DataFrame, batch: int) -> None:
         applied = self.moments.versions()
         if batch in applied:
             return
         counts = {"last_batch": str(batch), PAYMENT_COUNT: "count(1)"}
-        fresh, concerned = aggregate(with_measures(payments), [APPLICANT], counts | _MOMENTS), None
+        moments = aggregate(with_measures(payments), [APPLICANT], counts | _MOMENTS)
         if applied:
-            fresh = checkpoint(fresh)
-            concerned = key_filter(fresh.select(APPLICANT))
-
-        seen = payments.select(APPLICANT, VERSION).dropna().distinct()
-        self.schedules.upsert(seen.join(self.schedules.read(concerned, batch), seen.columns, "left_anti"), batch)
-        first_seen = self.schedules.changed_by(batch).selectExpr(APPLICANT, f"1L AS {VERSION_COUNT}")
-
-        totals = {
-            "last_batch": "max(last_batch)",
-            PAYMENT_COUNT: f"sum({PAYMENT_COUNT})",
-            VERSION_COUNT: f"coalesce(sum({VERSION_COUNT}), 0)",
-        }
-        parts = union_all([self.moments.read(concerned), fresh, first_seen])
-        self.moments.upsert(aggregate(parts, [APPLICANT], totals | moments_of_pairs(PAYMENT_SPEC)), batch)
-
-    def read(self) -> DataFrame:
-        """The block as a build from all applied rows would give it, with each applicant's ``last_batch``."""
-        counts = {name: name for name in (APPLICANT, *_COUNTS)}
-        return project(self.moments.read(), counts | statistics_of_moments(PAYMENT_SPEC, PREFIX))
+            fresh = checkpoint(moments)
+            stored = self.moments.read(key_filter(fresh.select(APPLICANT)))
+            totals = {"last_batch": "max(last_batch)", PAYMENT_COUNT: f"sum({PAYMENT_COUNT})"}
+            moments = aggregate(stored.unionByName(fresh), [APPLICANT], totals | moments_of_pairs(PAYMENT_SPEC))
+        self.moments.upsert(moments, batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +23,7 @@ class KeyedTable:
 
     A version holds only the rows that it changes, so its cost follows the batch and not the table. After
     ``max_changes`` of those, the next version is a full copy, which keeps reads short. Folders older than
-    the last full copy but one are never read again, and the storage's own retention rules may expire them.
+    the last full copy are never read again, and the storage's own retention rules may expire them.
     """
 
     spark: SparkSession
@@ -44,8 +44,8 @@ class KeyedTable:
             return
         if version < max(full | changes, default=version):
             raise UnfitDataError(f"{self.folder} already has a version later than {version}.")
-        stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        live = self._live_folders()
+        stamped = rows.to(self.schema.toNullable()).withColumn(_VERSION, F.lit(version).cast("bigint"))
+        live = _live_folders(full, changes)
         if not live:
             write_attempt(stamped, self.folder, _FULL, version)
         elif len(live) <= self.max_changes:
@@ -53,12 +53,9 @@ class KeyedTable:
         else:
             write_attempt(self._newest(stamped.unionByName(self._scan(live))), self.folder, _FULL, version)
 
-    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they were ``before`` a version.
-
-        ``keys``, a table of some of the key columns, picks rows before any versions are compared.
-        """
-        live = self._live_folders(before)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``keys``, a table of key columns, picks some before any versions are compared."""
+        live = _live_folders(*self._stored())
         if not live:
             return listing(self.spark, [], self.schema)
         rows = self._scan(live) if keys is None else self._scan(live).join(keys, keys.columns, "left_semi")
@@ -73,19 +70,16 @@ class KeyedTable:
         full, changes = (finished_attempts(self.spark, self.folder, kind) for kind in (_FULL, _CHANGES))
         return full, changes
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last full copy and the changes after it."""
-        full, changes = (
-            {version: path for version, path in kind.items() if before is None or version < before}
-            for kind in self._stored()
-        )
-        if not full:
-            return []
-        return [full[max(full)], *(path for version, path in changes.items() if version > max(full))]
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(StructType([*self.schema, StructField(_VERSION, LongType())])).parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).filter("_age = 1").drop("_age")
+
+
+def _live_folders(full: Mapping[int, str], changes: Mapping[int, str]) -> list[str]:
+    """The last full copy and the changes after it."""
+    if not full:
+        return []
+    return [full[max(full)], *(path for version, path in changes.items() if version > max(full))]

@@ -93,7 +93,7 @@ def test_a_keyed_table_follows_its_upserts_across_full_copies(spark, tmp_path):
         table.upsert(listing(spark, batch.items(), schema), version)
     assert len(list(tmp_path.glob("full-*"))) == 2
     assert rows(table.read()) == [(1, 11), (2, None), (3, 30), (4, 40)]
-    assert rows(table.read(listing(spark, [(1,), (4,)], "k INT"), before=2)) == [(1, 10)]
+    assert rows(table.read(listing(spark, [(1,), (4,)], "k INT"))) == [(1, 11), (4, 40)]
     assert rows(table.changed_by(2)) == [(1, 11)]
 
 
