@@ -66,14 +66,16 @@ def holds(column: str, value: str | None) -> str:
     return f"(CAST({quote(column)} AS STRING) <=> {text(value)})"
 
 
-def category_counts(df: DataFrame, counts: Expressions | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Count rows per ``column_name`` and ``category`` of every text column, in one scan.
+def category_counts(
+    df: DataFrame, counts: Expressions | None = None, keep: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
+    """Count rows per ``column_name`` and ``category`` of every text column, and per ``by`` group, in one scan.
 
     ``counts`` replaces the default aggregate ``n_rows`` and may read the ``keep`` columns.
     """
-    texts = {column: quote(column) for column in text_columns(df)}
+    texts = {column: quote(column) for column in text_columns(df) if column not in by}
     counts = counts or {"n_rows": "count(1)"}
-    summary = summarise_columns(df, texts, counts, keep, ["value"], "column_name", "STRING")
+    summary = summarise_columns(df, texts, counts, [*keep, *by], ["value", *by], "column_name", "STRING")
     return summary.withColumnRenamed("value", "category")
 
 

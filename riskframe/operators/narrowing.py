@@ -16,6 +16,7 @@ from riskframe.operators.reshape import summarise_columns
 
 _INTEGER_BITS = {"TINYINT": 8, "SMALLINT": 16, "INT": 32}
 _LARGEST_FLOAT = (2 - 2**-23) * 2**127
+_BYTES = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "double": 8}
 
 
 class ColumnRange(NamedTuple):
@@ -59,3 +60,8 @@ def narrowed(df: DataFrame, ranges: Iterable[ColumnRange] | None = None) -> Data
     for measured in ranges:
         columns[measured.column_name] = f"CAST({columns[measured.column_name]} AS {measured.narrow_type})"
     return project(df, columns)
+
+
+def row_bytes(df: DataFrame) -> int:
+    """The uncompressed size of the integers and floats in one row."""
+    return sum(_BYTES.get(sql_type, 0) for _, sql_type in df.dtypes)

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import array
+from riskframe.functions.literals import numbers
 from riskframe.operators.columns import aggregate
 from riskframe.operators.reshape import union_all
 from riskframe.workspace import checkpoint
@@ -44,7 +44,7 @@ def with_position(df: DataFrame, order: Order) -> tuple[DataFrame, int]:
     ordered = checkpoint(in_bands(df, order, _PARTITION_STRIDE))
     sizes = dict(ordered.groupBy("band").count().collect())
     *starts, total = accumulate((sizes.get(band, 0) for band in range(max(sizes, default=0) + 1)), initial=0)
-    position = f"{array(map(str, starts), 'BIGINT')}[CAST(band AS INT)] + _row % {_PARTITION_STRIDE}"
+    position = f"{numbers(starts, 'BIGINT')}[CAST(band AS INT)] + _row % {_PARTITION_STRIDE}"
     return ordered.withColumn("position", F.expr(position)).drop("_row", "band"), total
 
 

@@ -8,7 +8,7 @@ from riskframe.features import bureau, payments, previous
 from riskframe.features.applications import DERIVED, DEVIATION, application_expressions, pooled_applications
 from riskframe.features.matrix import encode, fit_encoding
 from riskframe.operators.columns import aggregate, features_of, project
-from riskframe.operators.encoding import fit_vocabulary, holds
+from riskframe.operators.encoding import INDICATOR_NAME, category_counts, fit_vocabulary, holds
 from riskframe.operators.joins import attach
 from riskframe.operators.narrowing import narrowed
 from riskframe.operators.reshape import melt
@@ -91,10 +91,15 @@ def bureau_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each applicant's mix of earlier applications over all text columns, without zero shares."""
+    """Give each applicant's mix of earlier applications over all text columns, without zero shares.
+
+    Counting only what occurs needs no vocabulary, so the number of categories does not matter.
+    """
     history = read_table(spark, data_dir, PREVIOUS)
-    shares = aggregate(history, [APPLICANT], category_shares(fit_vocabulary(history), previous.PREFIX))
-    return melt(shares, features_of(shares, without=[APPLICANT]), [APPLICANT]).filter("value > 0")
+    sizes = aggregate(history, [APPLICANT], {"n_applications": "count(1)"})
+    counts = category_counts(history, by=[APPLICANT]).join(sizes, APPLICANT)
+    feature = f"concat('{previous.PREFIX}', {INDICATOR_NAME}, '_mean') AS feature"
+    return counts.selectExpr(APPLICANT, feature, "n_rows / n_applications AS value")
 
 
 def bureau_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.features.applications import pooled_applications
+from riskframe.features.matrix import encode, fit_encoding, history_blocks
 from riskframe.operators.columns import features_of
+from riskframe.operators.narrowing import narrowed, row_bytes
 from riskframe.operators.profiling import profile_numbers
-from riskframe.sources.schemas import APPLICANT, LABEL
+from riskframe.operators.reshape import listing
+from riskframe.sources.schemas import APPLICANT, APPLICATION, LABEL
+from riskframe.sources.tables import load_sources
 from riskframe.workflow import preprocess
-from riskframe.workspace import output_folder
+from riskframe.workspace import map_concurrently, output_folder
 
 TRIAL_ROWS = 10_000
 
@@ -46,6 +51,22 @@ def reload_saved_matrix(spark: SparkSession, data_dir: str, output_dir: str | No
     return profile.select("feature", "n_rows", "n_missing", "n_infinite", "min_value", "max_value", "mean_value")
 
 
+def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each block's rows, columns and uncompressed bytes, and the share that narrow types would save."""
+    sources = load_sources(spark, data_dir)
+    applications = pooled_applications(sources)
+    encoding = fit_encoding(applications, sources)
+    blocks = {APPLICATION: encode(applications, encoding)} | history_blocks(sources, encoding)
+
+    def measure(name: str) -> tuple:
+        block = blocks[name]
+        rows, wide, narrow = block.count(), row_bytes(block), row_bytes(narrowed(block))
+        return name, rows, len(block.columns), rows * wide, rows * narrow, 1 - narrow / wide
+
+    schema = "block STRING, n_rows BIGINT, n_columns INT, n_bytes BIGINT, n_bytes_narrowed BIGINT, saving DOUBLE"
+    return listing(spark, map_concurrently(spark, measure, blocks).values(), schema)
+
+
 def _matrix_path(spark: SparkSession, output_dir: str | None, suffix: str = "parquet") -> str:
     return f"{output_folder(spark, 'matrix', output_dir)}/matrix.{suffix}"
 

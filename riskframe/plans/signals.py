@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.features import bureau, payments, previous
 from riskframe.features.applications import form_numbers
 from riskframe.functions.literals import double
+from riskframe.operators.cleaning import derive
 from riskframe.operators.columns import Expressions, aggregate, features_of
 from riskframe.operators.encoding import CATEGORY_LABEL, category_counts, holds
 from riskframe.operators.estimates import estimate_areas, thinned_pr_curve
@@ -54,7 +55,7 @@ def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = categories.selectExpr("column_name", f"{CATEGORY_LABEL} AS category", *_COUNTS)
     overall = listing(spark, [("all", "all", rows, defaults)], counts.schema)
     rate, overall_rate = "try_divide(n_positive, n_rows)", double(defaults / rows if rows else None)
-    return counts.union(overall).selectExpr("*", f"{rate} AS default_rate", f"try_divide({rate}, {overall_rate}) AS lift")
+    return derive(counts.union(overall), {"default_rate": rate, "lift": f"try_divide({rate}, {overall_rate})"})
 
 
 def application_feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH scored AS (
     SELECT {fold: fold, round_no: round_no, n_rounds: n_rounds} AS part, target, margin AS risk
     FROM ({{staged_margins}}) WHERE own_fold
 ), candidates AS (
-    SELECT part.fold, part.n_rounds, roc_auc, CASE WHEN roc_auc IS NULL THEN part.n_rounds ELSE part.round_no END AS round_no
+    SELECT part.fold, part.n_rounds, roc_auc,
+        CASE WHEN roc_auc IS NULL THEN part.n_rounds ELSE part.round_no END AS round_no
     FROM ({{curve_areas}})
     WINDOW rounds AS (PARTITION BY part.fold ORDER BY part.round_no)
     QUALIFY roc_auc IS NULL OR (

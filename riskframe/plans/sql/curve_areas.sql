@@ -7,7 +7,8 @@ LEFT JOIN (
         sum(mid_rank) FILTER (target = 1) AS rank_sum
     FROM (
         SELECT part, target,
-            rank() OVER (PARTITION BY part ORDER BY risk) + (count(*) OVER (PARTITION BY part, risk) - 1) / 2 AS mid_rank
+            rank() OVER (PARTITION BY part ORDER BY risk)
+                + (count(*) OVER (PARTITION BY part, risk) - 1) / 2 AS mid_rank
         FROM scored WHERE target IS NOT NULL AND risk IS NOT NULL
     ) GROUP BY part
 ) USING (part)

@@ -5,6 +5,7 @@ SELECT *,
     CASE WHEN days_entry_payment > days_instalment THEN days_entry_payment - days_instalment ELSE 0 END AS dpd,
     CASE WHEN days_entry_payment < days_instalment THEN days_instalment - days_entry_payment ELSE 0 END AS dbd
 FROM (
-    SELECT sk_id_curr, sk_id_prev, num_instalment_number, if(isnan(COLUMNS('^amt_|^days_|version$')), NULL, COLUMNS('^amt_|^days_|version$'))
+    SELECT sk_id_curr, sk_id_prev, num_instalment_number,
+        if(isnan(COLUMNS('^amt_|^days_|version$')), NULL, COLUMNS('^amt_|^days_|version$'))
     FROM installments_payments
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import APPLICANT, APPLICATION, LABEL
 from riskframe.sources.tables import Sources
 from riskframe.streaming.runtime import StreamJob, commit
-from riskframe.workspace import map_concurrently
+from riskframe.workspace import checkpoint, map_concurrently
 
 SCORE_BANDS = 100
 
@@ -34,20 +36,24 @@ def maintain_feature_rows(stream: DataFrame, training: DataFrame, histories: Sou
     planned = history_blocks(histories, encoding)
     blocks = map_concurrently(spark, lambda name: _store_once(planned[name], f"{folder}/{name}.parquet"), planned)
 
-    vocabulary = encoding.vocabularies[APPLICATION]
-    rows = application_block(stream, vocabulary, encoding.deviation_mean, {"n_unseen": vocabulary.unseen_count()})
-    table, schema = f"{folder}/table", attach(rows, blocks.values(), APPLICANT).schema
+    vocabulary, table = encoding.vocabularies[APPLICATION], f"{folder}/table"
+
+    def feature_rows(applications: DataFrame, history: Iterable[DataFrame]) -> DataFrame:
+        unseen = {"n_unseen": vocabulary.unseen_count()}
+        return attach(application_block(applications, vocabulary, encoding.deviation_mean, unseen), history, APPLICANT)
 
     def append(batch: DataFrame, number: int) -> None:
         if number not in finished_attempts(spark, table, "batch"):
-            arrived = key_filter(batch.select(APPLICANT))
-            theirs = [block.join(arrived, APPLICANT, "left_semi") for block in blocks.values()]
-            write_attempt(attach(batch, theirs, APPLICANT), table, "batch", number)
+            arrived = checkpoint(batch)
+            keys = key_filter(arrived.select(APPLICANT))
+            theirs = [block.join(keys, APPLICANT, "left_semi") for block in blocks.values()]
+            write_attempt(feature_rows(arrived, theirs), table, "batch", number)
 
     def stored() -> DataFrame:
-        return spark.read.schema(schema).parquet(*finished_attempts(spark, table, "batch").values())
+        batches = finished_attempts(spark, table, "batch").values()
+        return spark.read.parquet(*batches) if batches else feature_rows(training.limit(0), blocks.values())
 
-    return StreamJob(rows.writeStream.foreachBatch(append), folder, stored)
+    return StreamJob(stream.writeStream.foreachBatch(append), folder, stored)
 
 
 def maintain_band_report(outcomes: DataFrame, models: ModelSet, folder: str) -> StreamJob:

@@ -34,7 +34,8 @@ def matrix(spark):
     features = spark.range(1_200).selectExpr(
         "id",
         f"if(id % 10 = 1, NULL, {uniform(1)}) AS debt",
-        f"CASE id % 9 WHEN 0 THEN double('inf') WHEN 1 THEN double('-inf') WHEN 2 THEN NULL ELSE {uniform(2)} END AS noise",
+        "CASE id % 9 WHEN 0 THEN double('inf') WHEN 1 THEN double('-inf') "
+        f"WHEN 2 THEN NULL ELSE {uniform(2)} END AS noise",
         "1 AS constant",
         "CAST(NULL AS DOUBLE) AS blank",
         "CAST(id = 7 AS INT) AS rare",

@@ -17,9 +17,10 @@ from tests.support import assert_same_rows, pairwise_roc_auc, rows, run_sql, tra
 
 
 def test_a_tied_top_score_counts_half_and_the_curve_starts_at_precision_one(spark):
-    table = listing(spark, [(1, 0.9), (0, 0.9), (1, 0.6), (0, 0.4), (0, 0.1), (None, 0.5), (1, None)], "y INT, s DOUBLE")
-    curve = pr_curve(table, "y", "s")
-    assert rows(curve.select("point", "recall", "precision")) == [(1, 0.5, 0.5), (2, 1, 2 / 3), (3, 1, 0.5), (4, 1, 0.4)]
+    scored = [(1, 0.9), (0, 0.9), (1, 0.6), (0, 0.4), (0, 0.1), (None, 0.5), (1, None)]
+    curve = pr_curve(listing(spark, scored, "y INT, s DOUBLE"), "y", "s")
+    points = [(1, 0.5, 0.5), (2, 1, 2 / 3), (3, 1, 0.5), (4, 1, 0.4)]
+    assert rows(curve.select("point", "recall", "precision")) == points
     assert tuple(curve_areas(curve).first()) == pytest.approx((5, 2, 0.4, 0.75, 2 / 3))
 
 

@@ -2,12 +2,14 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe.operators.columns import features_of
 from riskframe.operators.narrowing import narrowed, narrowest_type
 from riskframe.operators.reshape import listing
-from riskframe.plans.blocks import application_features
+from riskframe.plans.blocks import application_features, installment_features
+from riskframe.plans.matrices import block_sizes
 from tests.support import rows
 
 
@@ -48,3 +50,12 @@ def test_the_stored_applicant_block_is_narrow_and_sets_the_listed_indicators(spa
     names = list(features_of(stored))[first_indicator:]
     found = {row[0]: [name for name, value in zip(names, row[first_indicator:]) if value] for row in stored.collect()}
     assert found == listed
+
+
+def test_block_sizes_are_those_of_the_blocks_as_built_and_as_stored(spark, rough_dir, tmp_path):
+    sizes = {row.block: row for row in block_sizes(spark, rough_dir).collect()}
+    assert list(sizes) == ["application", "bureau", "previous", "installments"]
+    built = installment_features(spark, rough_dir, str(tmp_path)).toArrow()
+    stored = pq.read_table(tmp_path / "installments.parquet")
+    wide, narrow = (len(table) * sum(field.type.byte_width for field in table.schema) for table in (built, stored))
+    assert sizes["installments"][1:] == pytest.approx((*built.shape, wide, narrow, 1 - narrow / wide))

@@ -55,7 +55,9 @@ def test_the_status_filter_reaches_the_scan(spark, small_dir, plan_of):
     assert "EqualNullSafe(name_contract_status,Approved)" in plan_of(blocks.loan_repayment_summary(spark, small_dir))
 
 
-@pytest.mark.parametrize("job", [signals.application_feature_roc_auc, audits.history_coverage, blocks.loan_repayment_rollup])
+@pytest.mark.parametrize(
+    "job", [signals.application_feature_roc_auc, audits.history_coverage, blocks.loan_repayment_rollup]
+)
 def test_no_rows_are_gathered_on_one_task_or_broadcast(spark, small_dir, plan_of, job):
     assert not re.search("SinglePartition|Broadcast|CartesianProduct", plan_of(job(spark, small_dir)))
 

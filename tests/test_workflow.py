@@ -10,11 +10,11 @@ import pytest
 
 from riskframe import workflow
 from riskframe.__main__ import main
-from riskframe.errors import MissingInputError, OutputExistsError
+from riskframe.errors import MissingInputError, OutputExistsError, UnfitDataError
 from riskframe.models.model_folder import ModelFolder
 from riskframe.plans.training import SHORT_TRAINING, train_cross_validated
 from riskframe.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, TEST, TRAIN
-from riskframe.sources.tables import load_sources
+from riskframe.sources.tables import load_sources, read_table
 from tests.support import (
     file_times,
     load_tables,
@@ -86,6 +86,11 @@ def test_raw_applications_score_from_the_model_folder_as_in_the_prediction_file(
     assert [row.score for row in rescored] == pytest.approx([written[row[APPLICANT]] for row in rescored], abs=1e-9)
 
 
+def test_scoring_without_the_histories_that_training_had_is_refused(spark, medium_dir, run_dir):
+    with pytest.raises(UnfitDataError, match="installments_payments"):
+        workflow.score(read_table(spark, medium_dir, TEST), str(run_dir / "models"))
+
+
 def test_mode_train_finishes_a_stopped_run_without_touching_its_finished_folds(spark, run_dir, tmp_path):
     # As if the run had stopped with folds 1 and 2 saved and fold 3 half written.
     models = tmp_path / "models"
