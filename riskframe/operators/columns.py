@@ -61,6 +61,8 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def project(df: DataFrame, expressions: Expressions) -> DataFrame:
     """Select all the expressions in a single projection."""
+    if column_names(expressions) == list(expressions):
+        return df.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in expressions.items()))
     return df.select(*_named(expressions))
 
 

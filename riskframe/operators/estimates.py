@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskframe.functions.literals import numbers
 from riskframe.operators.columns import Expressions, aggregate
@@ -30,15 +28,11 @@ def estimate_areas(df: DataFrame, label: str, scores: Expressions, name: str) ->
     labelled = df.filter(f"{label} IS NOT NULL")
     of_positives = [_quantiles(f"if({label} = 1, {score}, NULL)", 0, RECALL_STEPS) for score in scores.values()]
     edges = labelled.selectExpr(*of_positives).first()
-    bins = {source: f"_bin{position}" for position, source in enumerate(scores)}
-    binned = labelled.select(
-        label,
-        *(
-            _edges_below(scores[source], _with_predecessors(found or [])).alias(bins[source])
-            for source, found in zip(scores, edges)
-        ),
-    )
-    curve = pr_curve(melt(binned, bins, [label], name, "INT"), label, "value", [name], small_running_totals)
+    bins = {
+        source: _edges_below(score, _with_predecessors(found or []))
+        for (source, score), found in zip(scores.items(), edges)
+    }
+    curve = pr_curve(melt(labelled, bins, [label], name, "INT"), label, "value", [name], small_running_totals)
     return curve_areas(curve, [name])
 
 
@@ -50,7 +44,7 @@ def thinned_pr_curve(df: DataFrame, label: str, value: str, points: int = 100) -
     usable = df.filter(f"{label} IS NOT NULL AND {value} IS NOT NULL")
     cutoffs = usable.selectExpr(_quantiles(value, 1, points)).first()[0] or []
     classes = {"positives": f"count_if({label} = 1)", "negatives": f"count_if({label} != 1)"}
-    counts = aggregate(usable.withColumn("step", _edges_below(value, cutoffs) + 1), ["step"], classes)
+    counts = aggregate(usable.selectExpr(label, f"1 + {_edges_below(value, cutoffs)} AS step"), ["step"], classes)
     steps = listing(df.sparkSession, enumerate(cutoffs, 1), "step INT, cutoff DOUBLE")
     totals = small_running_totals(steps.join(counts, "step", "left").fillna(0, list(classes)), ["step"], classes)
     return totals.selectExpr(
@@ -68,18 +62,13 @@ def _quantiles(value: str, first_step: int, steps: int) -> str:
     return f"percentile_approx({value}, {shares}, {SKETCH_ACCURACY})"
 
 
-def _with_predecessors(edges: Sequence[float]) -> np.ndarray:
+def _with_predecessors(edges: Sequence[float]) -> list[float]:
     """Add the double just below each edge, so that nothing but the edge itself falls between the two."""
-    return np.union1d(edges, np.nextafter(np.asarray(edges, dtype=float), -np.inf))
-
-
-def _edges_below(value: str, edges: Sequence[float]) -> Column:
-    """How many of the sorted ``edges`` lie below the value. Spark SQL has no binary search."""
-    ladder = np.asarray(edges, dtype=float)
+    return sorted({*edges, *(math.nextafter(edge, -math.inf) for edge in edges)})
 
-    @F.arrow_udf("int")
-    def search(values: pa.Array) -> pa.Array:
-        sought = values.to_numpy(zero_copy_only=False)
-        return pa.array(np.searchsorted(ladder, sought).astype(np.int32), mask=np.isnan(sought))
 
-    return search(F.expr(f"CAST({value} AS DOUBLE)"))
+def _edges_below(value: str, edges: Sequence[float]) -> str:
+    """How many of the sorted ``edges`` lie below the value, by binary search."""
+    strides = numbers([1 << bit for bit in reversed(range(len(edges).bit_length()))], "INT")
+    advance = f"if(get({numbers(edges, 'DOUBLE')}, passed + stride - 1) < {value}, passed + stride, passed)"
+    return f"if({value} IS NULL, NULL, aggregate({strides}, 0, (passed, stride) -> {advance}))"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.reshape import listing
+
 # A million fixed-width keys make a hash table of a few dozen megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -22,6 +24,15 @@ def attach(base: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
     return base
 
 
+def annotate(rows: DataFrame, figures: Collection[Sequence], schema: str) -> DataFrame:
+    """Give each row its group's figures, from a short list whose first column names the group.
+
+    A shuffle on so few groups would gather each on one task, so the list is broadcast.
+    """
+    groups = listing(rows.sparkSession, figures, schema)
+    return rows.join(F.broadcast(groups) if len(figures) <= MAX_BROADCAST_KEYS else groups, groups.columns[0], "left")
+
+
 def key_filter(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Prepare ``keys`` for semi-joins that pick rows out of large tables.
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.literals import array, quote, text
 from riskframe.operators.columns import Expressions, aggregate
-from riskframe.operators.estimates import SKETCH_ACCURACY
 from riskframe.operators.reshape import summarise_columns, union_all, with_every
 
 # 2 ** 14 registers give a standard error of 0.8%, and small sets are counted exactly.
 _DISTINCT_SKETCH_BITS = 14
+# A KLL sketch of this size misses the wanted rank by under 0.02% of the values, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_000
 _IS_INFINITE = "abs(value) = CAST('Infinity' AS DOUBLE)"
 
 
@@ -40,7 +41,8 @@ def profile_numbers(
 def estimate_quantiles(df: DataFrame, numbers: Expressions, percents: Sequence[int]) -> DataFrame:
     """One row per ``feature`` and ``pct``, with the exact ``n_values`` and an ``estimate`` that occurs."""
     shares = array([str(percent / 100) for percent in percents], "DOUBLE")
-    figures = {"n_values": "count(value)", "estimates": f"percentile_approx(value, {shares}, {SKETCH_ACCURACY})"}
+    estimates = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(value, {_QUANTILE_SKETCH_SIZE}), {shares})"
+    figures = {"n_values": "count(value)", "estimates": f"if(count(value) > 0, {estimates}, NULL)"}
     sketched = with_every(summarise_columns(df, numbers, figures), "feature", numbers, ["n_values"])
     spread = sketched.selectExpr("*", f"posexplode({array(map(str, percents), 'INT')}) AS (place, pct)")
     return spread.selectExpr("feature", "pct", "n_values", "estimates[place] AS estimate")

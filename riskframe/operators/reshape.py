@@ -86,7 +86,12 @@ def stack(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
 
 
 def _cells(df: DataFrame, values: Expressions, keep: Sequence[str], value_type: str) -> DataFrame:
-    return df.selectExpr(*keep, f"posexplode({array(values.values(), value_type)}) AS (_position, value)")
+    """Packing the array in a step of its own leaves a narrow input, for which Spark compiles the explosion.
+
+    The outer form keeps Spark from building the array a second time, just to test that it is not empty.
+    """
+    packed = df.selectExpr(*keep, f"{array(values.values(), value_type)} AS _cells")
+    return packed.selectExpr(*keep, "posexplode_outer(_cells) AS (_position, value)").filter("_position IS NOT NULL")
 
 
 def _name_of(values: Expressions) -> str:

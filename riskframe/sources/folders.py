@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import MissingInputError, OutputExistsError, RiskframeError
 
-_ATTEMPT = re.compile(r"(?P<step>.+)-(?P<number>\d+)\.[0-9a-f]{12}")
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -88,15 +88,10 @@ def write_attempt(df: DataFrame, folder: str, step: str, number: int) -> None:
 
 def finished_attempts(spark: SparkSession, folder: str, step: str) -> dict[int, str]:
     """Map each number of ``step`` to a folder that was written to its end. Half-written ones are ignored."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return {}
-    finished: dict[int, str] = {}
-    for name in sorted(status.getPath().getName() for status in file_system.listStatus(location)):
-        attempt = _ATTEMPT.fullmatch(name)
-        if attempt and attempt["step"] == step and exists(spark, f"{folder}/{name}/_SUCCESS"):
-            finished.setdefault(int(attempt["number"]), f"{folder}/{name}")
-    return finished
+    literal_folder = _GLOB_CHARACTER.sub(r"\\\g<0>", folder)
+    file_system, pattern = _locate(spark, f"{literal_folder}/{step}-[0-9]*/_SUCCESS")
+    names = sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+    return {int(name.removeprefix(f"{step}-").split(".")[0]): f"{folder}/{name}" for name in names}
 
 
 def _token() -> str:
