@@ -33,6 +33,13 @@ def unless_missing(value: str) -> str:
     return f"if({value} IN ({', '.join(map(text, MISSING_MARKERS))}), NULL, {value})"
 
 
+def typed(value: str, sql_type: str) -> str:
+    """The text as ``sql_type``. An integer may end in ``.0``, as many tools write a column that has gaps."""
+    if sql_type.endswith("INT"):
+        value = f"if(endswith({value}, '.0'), left({value}, length({value}) - 2), {value})"
+    return f"CAST({value} AS {sql_type})"
+
+
 def strictly_typed(value: str, sql_type: str) -> str:
     """The text as ``sql_type``, or NULL if it is spelled otherwise or lies outside the type's range."""
     if sql_type == "STRING":

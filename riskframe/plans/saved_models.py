@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.applications import application_expressions, pooled_applications, resolve_features
 from riskframe.functions.arithmetic import probability
-from riskframe.models.cross_validation import fold_report, pooled_curve
+from riskframe.models.cross_validation import fold_curves, plottable_curve
 from riskframe.models.importance import importance_report, split_counts, top_features
 from riskframe.models.in_service import score_labelled, score_with_all, with_service_fold
 from riskframe.models.learning_curves import TRAIN_SPLIT, VALID_SPLIT, staged_auc, stopping_rounds
 from riskframe.models.nodes import ModelSet, up_to_round
+from riskframe.models.reports import write_predictions
 from riskframe.operators.cleaning import learn_mean, split_by_label
 from riskframe.operators.encoding import MISSING_LABEL, fit_vocabulary
 from riskframe.operators.metrics import curve_areas, lift_table, operating_points, pr_curve
@@ -21,7 +22,6 @@ from riskframe.sources.csv_files import write_csv
 from riskframe.sources.folders import write_parquet
 from riskframe.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, SAVED_MODELS, TRAIN
 from riskframe.sources.tables import Sources, read_table, read_tables
-from riskframe.workflow import write_predictions
 from riskframe.workspace import checkpoint, output_folder
 
 CURVE_PERIOD = 200
@@ -65,14 +65,14 @@ def score_at_best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report ROC-AUC, PR-AUC and base rate per fold, and as fold 0 over all out-of-fold scores."""
-    return fold_report(_labelled_scores(spark, data_dir), LABEL, "margin")
+    return curve_areas(fold_curves(_labelled_scores(spark, data_dir), LABEL, "margin"), ["fold"])
 
 
 def out_of_fold_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the whole precision-recall curve of the pooled out-of-fold scores, with its no-skill baseline."""
     tables = read_tables(spark, data_dir, (TRAIN, SAVED_MODELS))
-    scores = score_labelled(tables[TRAIN], ModelSet(tables[SAVED_MODELS]))
-    return pooled_curve(scores, LABEL, learn_mean(tables[TRAIN], LABEL))
+    curve = pr_curve(score_labelled(tables[TRAIN], ModelSet(tables[SAVED_MODELS])), LABEL, "margin")
+    return plottable_curve(curve, probability("score"), learn_mean(tables[TRAIN], LABEL))
 
 
 def recall_operating_points(spark: SparkSession, data_dir: str) -> DataFrame:

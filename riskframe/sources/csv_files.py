@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.csv_fields import inferred_type, unless_missing
+from riskframe.functions.csv_fields import inferred_type, typed, unless_missing
 from riskframe.functions.literals import quote
 from riskframe.operators.columns import features_of, project
 from riskframe.operators.reshape import summarise_columns
@@ -27,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, declared: Mapping[str, str] | None
     texts = project(raw, {column.lower(): unless_missing(quote(column)) for column in raw.columns})
     types = dict(declared or {})
     types |= infer_types(texts, [column for column in texts.columns if column not in types])
-    return project(texts, {column: f"CAST({quote(column)} AS {types[column]})" for column in texts.columns})
+    return project(texts, {column: typed(quote(column), types[column]) for column in texts.columns})
 
 
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:

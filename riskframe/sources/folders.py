@@ -8,7 +8,6 @@ and readers take the one that finished.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -17,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import MissingInputError, OutputExistsError, RiskframeError
 
-_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -55,6 +52,12 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_parquet_once(df: DataFrame, path: str) -> DataFrame:
+    """Like ``write_parquet``, but keep a table that an earlier start of the same run has published."""
+    spark = df.sparkSession
+    return spark.read.parquet(path) if exists(spark, path) else write_parquet(df, path)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Publish a small document, such as learned state or settings."""
 
@@ -88,8 +91,7 @@ def write_attempt(df: DataFrame, folder: str, step: str, number: int) -> None:
 
 def finished_attempts(spark: SparkSession, folder: str, step: str) -> dict[int, str]:
     """Map each number of ``step`` to a folder that was written to its end. Half-written ones are ignored."""
-    literal_folder = _GLOB_CHARACTER.sub(r"\\\g<0>", folder)
-    file_system, pattern = _locate(spark, f"{literal_folder}/{step}-[0-9]*/_SUCCESS")
+    file_system, pattern = _locate(spark, f"{folder}/{step}-[0-9]*/_SUCCESS")
     names = sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
     return {int(name.removeprefix(f"{step}-").split(".")[0]): f"{folder}/{name}" for name in names}
 

@@ -15,7 +15,14 @@ from riskframe.operators.columns import aggregate
 from riskframe.operators.joins import attach, key_filter
 from riskframe.operators.ordering import small_running_totals
 from riskframe.operators.reshape import listing
-from riskframe.sources.folders import exists, finished_attempts, read_json, write_attempt, write_json, write_parquet
+from riskframe.sources.folders import (
+    exists,
+    finished_attempts,
+    read_json,
+    write_attempt,
+    write_json,
+    write_parquet_once,
+)
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import APPLICANT, APPLICATION, LABEL
 from riskframe.sources.tables import Sources
@@ -34,7 +41,7 @@ def maintain_feature_rows(stream: DataFrame, training: DataFrame, histories: Sou
     spark = stream.sparkSession
     encoding = _learn_once(training, histories, f"{folder}/encoding.json")
     planned = history_blocks(histories, encoding)
-    blocks = map_concurrently(spark, lambda name: _store_once(planned[name], f"{folder}/{name}.parquet"), planned)
+    blocks = map_concurrently(spark, lambda name: write_parquet_once(planned[name], f"{folder}/{name}"), planned)
 
     vocabulary, table = encoding.vocabularies[APPLICATION], f"{folder}/table"
 
@@ -84,8 +91,3 @@ def _learn_once(training: DataFrame, histories: Sources, path: str) -> Encoding:
     if not exists(spark, path):
         write_json(spark, path, fit_encoding(training, histories).to_document())
     return Encoding.from_document(read_json(spark, path))
-
-
-def _store_once(block: DataFrame, path: str) -> DataFrame:
-    spark = block.sparkSession
-    return spark.read.parquet(path) if exists(spark, path) else write_parquet(block, path)

@@ -40,6 +40,12 @@ def test_inference_sees_through_missing_markers_and_yields_to_declared_types(spa
     assert rows(table) == [(1, None, math.inf, None, "XNA", "0"), (2, 7.0, 1000.0, None, " x ", "1")]
 
 
+def test_a_declared_integer_may_be_written_with_a_zero_fraction(spark, tmp_path):
+    path = tmp_path / "table.csv"
+    path.write_text("month\n-18.0\n20\nNA\n")
+    assert rows(read_csv(spark, str(path), {"month": "INT"})) == [(None,), (-18,), (20,)]
+
+
 def test_an_absent_folder_or_application_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No data folder"):
         load_sources(spark, str(tmp_path / "nowhere"))
