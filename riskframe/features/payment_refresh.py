@@ -47,9 +47,9 @@ class StoredPaymentBlock:
     def read(self) -> DataFrame:
         """The block as a build from all applied rows would give it, with each applicant's ``last_batch``."""
         schedules = aggregate(self.schedules.read(), [APPLICANT], {VERSION_COUNT: "count(1)"})
-        counts = {name: name for name in (APPLICANT, *_COUNTS)} | {VERSION_COUNT: f"coalesce({VERSION_COUNT}, 0)"}
-        block = attach(self.moments.read(), [schedules], APPLICANT)
-        return project(block, counts | statistics_of_moments(PAYMENT_SPEC, PREFIX))
+        columns = {APPLICANT: APPLICANT, "last_batch": "last_batch", VERSION_COUNT: f"coalesce({VERSION_COUNT}, 0)"}
+        columns |= statistics_of_moments(PAYMENT_SPEC, PREFIX) | {PAYMENT_COUNT: PAYMENT_COUNT}
+        return project(attach(self.moments.read(), [schedules], APPLICANT), columns)
 
     def _add_moments(self, payments: DataFrame, batch: int) -> None:
         applied = self.moments.versions()

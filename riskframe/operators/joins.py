@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.reshape import listing
+from riskframe.workspace import checkpoint
 
 # A million fixed-width keys make a hash table of a few dozen megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -36,7 +37,11 @@ def annotate(rows: DataFrame, figures: Collection[Sequence], schema: str) -> Dat
 def key_filter(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Prepare ``keys`` for semi-joins that pick rows out of large tables.
 
-    The keys are counted first. A few are broadcast, so the large side is only scanned. Many are left to a
-    shuffle join, without their repeats, so that no key can crowd a task.
+    The keys are counted first. A few are broadcast, so the large side is only scanned. Many are stored
+    without their repeats and left to a shuffle join, in which Spark can split a key that dominates the
+    large side.
     """
-    return F.broadcast(keys) if keys.count() <= max_broadcast else keys.distinct()
+    if keys.count() <= max_broadcast:
+        return F.broadcast(keys)
+    distinct = checkpoint(keys.distinct())
+    return F.broadcast(distinct) if distinct.count() <= max_broadcast else distinct

@@ -11,13 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.csv_fields import (
-    inferred_type,
-    split_fields,
-    strictly_typed,
-    unless_missing,
-    unquoted,
-)
+from riskframe.functions.csv_fields import inferred_type, split_fields, strictly_typed, unless_missing, unquoted
 from riskframe.functions.literals import array, quote, text
 from riskframe.operators.cleaning import derive
 from riskframe.operators.columns import aggregate

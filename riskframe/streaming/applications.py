@@ -27,7 +27,7 @@ from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import APPLICANT, APPLICATION, LABEL
 from riskframe.sources.tables import Sources
 from riskframe.streaming.runtime import StreamJob, commit
-from riskframe.workspace import checkpoint, map_concurrently
+from riskframe.workspace import map_concurrently
 
 SCORE_BANDS = 100
 
@@ -51,10 +51,9 @@ def maintain_feature_rows(stream: DataFrame, training: DataFrame, histories: Sou
 
     def append(batch: DataFrame, number: int) -> None:
         if number not in finished_attempts(spark, table, "batch"):
-            arrived = checkpoint(batch)
-            keys = key_filter(arrived.select(APPLICANT))
+            keys = key_filter(batch.select(APPLICANT))
             theirs = [block.join(keys, APPLICANT, "left_semi") for block in blocks.values()]
-            write_attempt(feature_rows(arrived, theirs), table, "batch", number)
+            write_attempt(feature_rows(batch, theirs), table, "batch", number)
 
     def stored() -> DataFrame:
         batches = finished_attempts(spark, table, "batch").values()

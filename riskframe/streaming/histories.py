@@ -1,6 +1,6 @@
 """History features that stay current while their rows stream in.
 
-Spark combines rows inside each task before they reach the state store, so one dominant applicant or
+Spark combines rows inside each task before they reach any state, so one dominant applicant or
 credit costs a row per task. The state is one fixed-size row per key.
 """
 
@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from riskframe.features import payments, previous
+from riskframe.features import previous
+from riskframe.features.payment_refresh import StoredPaymentBlock
 from riskframe.operators.columns import aggregate
 from riskframe.operators.encoding import holds
 from riskframe.operators.joins import key_filter
-from riskframe.operators.reshape import union_all
 from riskframe.operators.rollups import count_links, mean_over_links, share, statistics
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import APPLICANT, CREDIT
@@ -28,14 +28,11 @@ _CREDIT_FIGURES = statistics({"months_balance": ("size", "max")}) | {
 def maintain_payment_block(stream: DataFrame, folder: str) -> StreamJob:
     """Keep the repayment block equal to a batch build over all payments so far.
 
-    A stream has no distinct count. Each applicant's schedule versions are therefore deduplicated, with one
-    state row each, and only their first sightings are counted.
+    A streaming aggregate has no distinct count, and a streaming deduplication would send all of a dominant
+    applicant's rows to one task. So each micro-batch is merged into the stored block, which is the state.
     """
-    versions = stream.select(APPLICANT, payments.VERSION).dropna().dropDuplicates()
-    measured = payments.with_measures(stream).selectExpr(APPLICANT, *payments.PAYMENT_SPEC, "1 AS payment")
-    figures = {payments.VERSION_COUNT: f"count({payments.VERSION})"}
-    figures |= statistics(payments.PAYMENT_SPEC, payments.PREFIX) | {payments.PAYMENT_COUNT: "count(payment)"}
-    return upsert_into_table(aggregate(union_all([measured, versions]), [APPLICANT], figures), APPLICANT, folder)
+    block = StoredPaymentBlock(stream.sparkSession, f"{folder}/table")
+    return StreamJob(stream.writeStream.foreachBatch(block.apply), folder, lambda: block.read().drop("last_batch"))
 
 
 def maintain_decisions(stream: DataFrame, folder: str) -> StreamJob:
