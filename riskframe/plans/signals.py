@@ -24,7 +24,7 @@ _COUNTS = {"n_rows": "count(1)", "n_positive": f"count_if({LABEL} = 1)"}
 
 
 def external_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each outside score by exact ROC-AUC and PR-AUC, and by the latter's lift over the base rate."""
+    """Rate each outside score by exact ROC-AUC and PR-AUC, and by the latter's lift over the base rate."""
     areas = curve_areas(_outside_score_curves(spark, data_dir), ["source"])
     return with_every(areas, "source", _RISKS, _COUNTS).selectExpr("*", "try_divide(pr_auc, base_rate) AS lift")
 

@@ -1,7 +1,7 @@
 """Validates delivered CSV files that were landed as a table with one row per line.
 
 The table has ``line_id``, ``file_name``, ``line_no`` and ``line_text``; line 1 of a file is its header.
-Every line is judged on its own, so one huge file spreads over the cluster like many small ones.
+Every line is checked on its own, so one huge file spreads over the cluster like many small ones.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], required: tuple[str,
     }
     faults |= {f"{quote(name)} IS NULL": f"{name} is missing" for name in required}
     first_fault = " ".join(f"WHEN {fault} THEN {text(reason)}" for fault, reason in faults.items())
-    judged = typed.selectExpr("*", f"if({_IS_RECORD}, CASE {first_fault} END, NULL) AS reason")
-    return judged.selectExpr(
+    checked = typed.selectExpr("*", f"if({_IS_RECORD}, CASE {first_fault} END, NULL) AS reason")
+    return checked.selectExpr(
         *_LINE,
         f"CASE WHEN reason IS NOT NULL THEN '{BAD}' WHEN {_IS_RECORD} THEN '{GOOD}' "
         f"ELSE '{SKIPPED}' END AS verdict",

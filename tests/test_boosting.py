@@ -65,6 +65,18 @@ def test_features_that_cannot_be_split_get_no_slot(training):
     assert offered == [("debt", True), ("noise", True), ("debt", False), ("noise", False)]
 
 
+def test_the_layout_of_a_training_set_does_not_depend_on_that_of_its_matrix(matrix, monkeypatch):
+    monkeypatch.setattr("riskframe.models.training_set._CELLS_PER_SMALL_PARTITION", 1_500)
+
+    def layout(table):
+        laid_out = TrainingSet.stratified(table, "id", "y")
+        return laid_out.digest, laid_out.rows.selectExpr("spark_partition_id() AS part", "id", "fold").collect()
+
+    digest, placed = layout(matrix)
+    assert {row.part for row in placed} == {0, 1, 2, 3} and placed == sorted(placed)
+    assert layout(matrix.orderBy("noise").repartition(7)) == (digest, placed)
+
+
 def test_the_node_table_scores_exactly_like_the_model_it_came_from(spark, matrix, training):
     examples = training.rows.select("id", "y", slot_vector(training.slots).alias("features"))
     model = GBTClassifier(labelCol="y", maxIter=3, maxDepth=5, stepSize=0.3, seed=1).fit(examples)

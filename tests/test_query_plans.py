@@ -62,6 +62,11 @@ def test_no_rows_are_gathered_on_one_task_or_broadcast(spark, small_dir, plan_of
     assert not re.search("SinglePartition|Broadcast|CartesianProduct", plan_of(job(spark, small_dir)))
 
 
+def test_many_copies_of_few_keys_are_still_broadcast(spark, plan_of):
+    keys = key_filter(spark.range(100).selectExpr("id % 2 AS id"), max_broadcast=10)
+    assert "BroadcastHashJoin" in operators(plan_of(spark.range(100).join(keys, "id", "left_semi")))
+
+
 def test_keys_are_broadcast_only_while_they_are_few(spark, plan_of):
     for limit, broadcast in ((10, True), (9, False)):
         picked = spark.range(100).join(key_filter(spark.range(10), limit), "id", "left_semi")

@@ -10,6 +10,7 @@ from riskframe.errors import UnfitDataError
 from riskframe.features.applications import resolve_features
 from riskframe.models.learning_curves import TRAIN_SPLIT, VALID_SPLIT, staged_auc, stopping_rounds
 from riskframe.models.nodes import NODE_SCHEMA, ModelSet, Node
+from riskframe.models.reports import write_predictions
 from riskframe.models.scoring import ensemble_scores, own_fold_scores
 from riskframe.operators.reshape import listing
 from tests.support import pairwise_roc_auc, rows, sigmoid
@@ -70,6 +71,13 @@ def test_a_feature_that_the_rows_cannot_supply_is_named(spark):
         resolve_features(spark.range(1), ["shoe_size"])
 
 
+def test_there_is_no_prediction_file_when_every_row_has_a_label(spark, tmp_path):
+    nobody = listing(spark, [], "sk_id_curr BIGINT, x DOUBLE")
+    models = model_set(spark, stump(1, 1, 0.5, 1.0, 2.0))
+    assert write_predictions(nobody, models, {"x": "x"}, str(tmp_path / "predictions.csv")).isEmpty()
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_curve_cut_into_many_bands_equals_brute_force(spark):
     draw = np.random.default_rng(5)
     folds, values = draw.integers(1, 3, 600), draw.random((2, 600))
