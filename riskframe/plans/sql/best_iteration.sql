@@ -1,7 +1,8 @@
 -- The best round is the first that beats all earlier ones and that none of the next 200 beats.
 WITH scored AS (
-    SELECT {fold: fold, round_no: round_no, n_rounds: n_rounds} AS part, target, margin AS risk
-    FROM ({{staged_margins}}) WHERE own_fold
+    SELECT {fold: fold, round_no: round_no, n_rounds: n_rounds} AS part,
+        CASE WHEN own_fold THEN target END AS target, margin AS risk
+    FROM ({{staged_margins}})
 ), candidates AS (
     SELECT part.fold, part.n_rounds, roc_auc,
         CASE WHEN roc_auc IS NULL THEN part.n_rounds ELSE part.round_no END AS round_no

@@ -1,7 +1,8 @@
 """Each job's result stated in plain DuckDB SQL, as its specification and as an independent check on it.
 
 A statement lies in the ``sql`` folder beside its job and reads the source tables under their own names.
-``{{name}}`` stands for the statement of that name.
+``{{name}}`` stands for the statement of that name. Statements find a table's columns in its rows, so unlike
+the jobs they say nothing about the columns of an empty table.
 """
 
 from __future__ import annotations

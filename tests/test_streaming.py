@@ -8,7 +8,7 @@ import pytest
 from riskframe.sources.schemas import BALANCES, DELIVERIES, PAYMENTS, PREVIOUS, TEST, TRAIN
 from riskframe.statements import statement
 from riskframe.streaming import jobs
-from riskframe.streaming.histories import maintain_decisions
+from riskframe.streaming.histories import maintain_decisions, maintain_payment_block
 from riskframe.streaming.runtime import stream_table
 from tests.support import assert_same_rows, load_tables, run_sql, save_tables
 
@@ -37,7 +37,8 @@ class Feed:
 
     def deliver(self):
         piece = self.waiting.pop()
-        pq.write_table(piece, self.inbox / f"piece-{len(self.waiting)}.parquet")
+        pq.write_table(piece, self.inbox / "_arriving")
+        (self.inbox / "_arriving").rename(self.inbox / f"piece-{len(self.waiting)}.parquet")
         return piece
 
 
@@ -62,3 +63,18 @@ def test_each_batch_stores_only_the_applicants_that_it_changed(spark, rough_dir,
     versions = (tmp_path / "out" / "table").iterdir()
     stored = [set(pq.read_table(version)["sk_id_curr"].to_pylist()) for version in versions]
     assert sorted(map(sorted, stored)) == sorted(map(sorted, delivered))
+
+
+def test_a_running_stream_picks_up_files_that_arrive_later(spark, rough_dir, tmp_path):
+    feed = Feed(rough_dir, PAYMENTS, tmp_path / "data", pieces=2)
+    first = feed.deliver()
+    job = maintain_payment_block(stream_table(spark, feed.data_dir, PAYMENTS), str(tmp_path / "out"))
+    running = job.start(processingTime="1 second")
+    try:
+        running.processAllAvailable()
+        assert job.result().selectExpr("sum(instal_count)").first()[0] == len(first)
+        feed.deliver()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job.result(), run_sql(statement("installment_features"), rough_dir))
