@@ -68,6 +68,11 @@ def test_the_saved_curve_and_metrics_agree_with_the_scores(scores, run_dir):
     assert [row[0] for row in read_csv_folder(run_dir / "models" / "metrics.csv")] == ["fold", *"012345"]
 
 
+def test_each_saved_learning_curve_peaks_at_its_folds_reported_roc_auc(spark, scores, run_dir):
+    peaks = spark.read.parquet(str(run_dir / "models" / "curve-*")).groupBy("fold").max("roc_auc")
+    assert dict(peaks.collect()) == pytest.approx(scores.groupby("fold").fold_roc_auc.first().to_dict())
+
+
 def test_the_importance_report_counts_the_kept_splits_under_exact_names(spark, run_dir):
     folder = ModelFolder(spark, str(run_dir / "models"))
     nodes = folder.nodes().toPandas()
