@@ -1,4 +1,4 @@
-"""Crash-safe output on shared storage. Nothing here deletes or replaces a file.
+"""Crash-safe output on shared storage. Nothing here deletes a file that it did not just make itself.
 
 There are two ways to write. ``publish`` gives a result the exact path that a user asked for, by renaming a
 finished sibling. ``write_attempt`` serves steps that a restart may repeat: each try gets its own folder,
@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,18 @@ def finished_attempts(spark: SparkSession, folder: str, step: str) -> dict[int,
     return {int(name.removeprefix(f"{step}-").split(".")[0]): f"{folder}/{name}" for name in names}
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Lend a new path inside ``parent``, and remove what was written there when the block ends."""
+    path = f"{parent}/scratch-{_token()}"
+    require_free(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def _token() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import RiskframeError
+from riskframe.sources.folders import scratch_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
@@ -57,6 +59,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``checkpoint`` for a bulky table: it is stored compressed, and only until the block ends."""
+    spark = df.sparkSession
+    with scratch_folder(spark, shared_folder(spark)) as folder:
+        df.write.parquet(folder, compression="zstd")
+        yield spark.read.schema(df.schema).parquet(folder)
+
+
 def map_concurrently(
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
