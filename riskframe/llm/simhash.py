@@ -51,9 +51,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Keep one row of each group, with all its columns: that with the smallest ``doc_id``, once."""
-    firsts = near_duplicate_groups(docs, shingle_words, radius).filter("doc_id = component_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi").select(docs["*"])
+    """Keep one row of each group, with all its columns: that with the smallest ``doc_id``, once.
+
+    The texts are shuffled only if the ids to take out are too many to broadcast.
+    """
+    copies = checkpoint(near_duplicate_groups(docs, shingle_words, radius).groupBy("doc_id", "component_id").count())
+
+    def rows_where(condition: str, how: str) -> DataFrame:
+        ids = key_filter(copies.filter(condition).select("doc_id"))
+        return identified(docs).join(ids, "doc_id", how).select(docs["*"])
+
+    single = rows_where("doc_id != component_id OR count > 1", "left_anti")
+    return single.union(rows_where("doc_id = component_id AND count > 1", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
