@@ -10,7 +10,7 @@ class MissingInputError(RiskframeError, FileNotFoundError):
 
 
 class OutputExistsError(RiskframeError, FileExistsError):
-    """The output path is taken. Jobs never replace or delete what is already stored."""
+    """The output path is taken. Jobs replace what is already stored only on request, and never delete it."""
 
 
 class UnfitDataError(RiskframeError, ValueError):

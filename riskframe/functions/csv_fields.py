@@ -10,6 +10,8 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 _INTEGER = text(r"\A-?[0-9]+\z")
 _NUMBER = text(r"\A-?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|inf)\z")
 _FIELD_AND_COMMA = text(r'("(?:[^"]++|"")*+"|[^,]*+),')
+_QUOTED_FIELD = text(r'(?<![^,])"(?:[^"]++|"")*+"')
+_OPENING_QUOTE = text(r'(?<![^,])"')
 
 # Column types from the narrowest to the widest; a column takes the widest that any of its values needs.
 INFERRED_TYPES = ("BIGINT", "DOUBLE", "STRING")
@@ -21,6 +23,21 @@ def split_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {quoted}, split({line}, ',', -1))"""
 
 
+def without_quoted_fields(line: str) -> str:
+    """The line with each quoted field emptied, so that all commas left separate fields."""
+    return f"""if(contains({line}, '"'), regexp_replace({line}, {_QUOTED_FIELD}, ''), {line})"""
+
+
+def opens_quote(emptied: str) -> str:
+    """Whether a result of ``without_quoted_fields`` still has a field that goes on in the next line."""
+    return f"""contains({emptied}, '"') AND {emptied} RLIKE {_OPENING_QUOTE}"""
+
+
+def occurrences(line: str, sign: str) -> str:
+    """How often a line holds an ASCII character."""
+    return f"(octet_length({line}) - octet_length(replace({line}, {text(sign)})))"
+
+
 def unquoted(field: str) -> str:
     """A field without its enclosing quotes, and with doubled inner quotes made single."""
     inner = f"substring({field}, 2, length({field}) - 2)"

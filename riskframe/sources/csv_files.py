@@ -2,29 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.csv_fields import inferred_type, typed, unless_missing
+from riskframe.errors import UnfitDataError
+from riskframe.functions.csv_fields import (
+    inferred_type,
+    occurrences,
+    opens_quote,
+    typed,
+    unless_missing,
+    without_quoted_fields,
+)
 from riskframe.functions.literals import quote
-from riskframe.operators.columns import features_of, project
-from riskframe.operators.reshape import summarise_columns
+from riskframe.operators.columns import aggregate, features_of, project
+from riskframe.operators.reshape import summarise_columns, union_all
 from riskframe.sources.folders import publish
 
 # Inner quotes are doubled, and blanks belong to the value.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+class _Layout(NamedTuple):
+    """What files must have in common to be read together."""
+
+    header: tuple[str, ...]
+    multi_line: bool
+
+
+def read_texts(spark: SparkSession, path: str, rename: Callable[[str], str] = str.lower) -> DataFrame:
+    """Read a headed CSV file or folder as text, matching each file's columns by its own header.
+
+    Left alone, Spark would go by position, drop surplus fields and end a record at a quoted line break. So
+    the lines are checked first, in a scan that parses no value. Surplus fields, a quote that is never closed
+    and files with different columns are errors. Only files that have quoted line breaks are read unsplit.
+    """
+    layouts = _layouts(spark, path)
+    names = [rename(name) for name in next(iter(layouts)).header]
+    parts = []
+    for layout, files in layouts.items():
+        fields = {rename(name): f"_c{position}" for position, name in enumerate(layout.header)}
+        if len(fields) < len(layout.header):
+            raise UnfitDataError(f"The header of {files[0]} names a column twice.")
+        if fields.keys() != set(names):
+            raise UnfitDataError(f"{files[0]} and another file differ in the columns {sorted(fields.keys() ^ names)}.")
+        rows = _read_files(spark, [path] if len(layouts) == 1 else list(map(_literal_path, files)), layout)
+        parts.append(project(rows, {name: fields[name] for name in names}))
+    return union_all(parts)
+
+
 def read_csv(spark: SparkSession, path: str, declared: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a headed CSV file or folder, with column names in lower case.
+    """Like ``read_texts``, with typed values and column names in lower case.
 
     Columns are matched to their ``declared`` SQL types by name. The others get a type inferred from all
     their values, which costs one more scan. Missing markers become NULL before either, so an ``NA`` never
     turns a numeric column into text.
     """
-    raw = spark.read.csv(path, header=True, **DIALECT)
-    texts = project(raw, {column.lower(): unless_missing(quote(column)) for column in raw.columns})
+    raw = read_texts(spark, path)
+    texts = project(raw, {column: unless_missing(quote(column)) for column in raw.columns})
     types = dict(declared or {})
     types |= infer_types(texts, [column for column in texts.columns if column not in types])
     return project(texts, {column: typed(quote(column), types[column]) for column in texts.columns})
@@ -48,3 +89,57 @@ def save_csv(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str) -> None:
     """Publish a table as headed CSV. A sorted table keeps its order along the numbered files."""
     publish(df.sparkSession, path, lambda draft: save_csv(df, draft))
+
+
+def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """Check the files and group them. One row per file is collected, no more than Spark's own listing holds."""
+    lines = spark.read.text(path).selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        f"{without_quoted_fields('value')} AS emptied",
+    )
+    figures = {
+        "first_line": "min_by(value, place)",
+        "commas": f"max({occurrences('emptied', ',')})",
+        "multi_line": f"bool_or({opens_quote('emptied')})",
+        "quotes": f"sum({occurrences('value', chr(34))})",
+    }
+    layouts = defaultdict(list)
+    for found in sorted(aggregate(lines.filter("trim(value) != ''"), ["file"], figures).collect()):
+        file, header = unquote(found.file), next(csv.reader([found.first_line]))
+        if found.multi_line and found.quotes % 2:
+            raise UnfitDataError(f"{file} has a quoted field that is never closed.")
+        if found.multi_line and found.first_line.count('"') % 2:
+            header = [name or "" for name in spark.read.csv(_literal_path(file), multiLine=True, **DIALECT).first()]
+        if not found.multi_line:
+            _require_fit(file, found.commas, header)
+        layouts[_Layout(tuple(header), found.multi_line)].append(file)
+    if not layouts:
+        raise UnfitDataError(f"{path} has no header.")
+    return layouts
+
+
+def _read_files(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    """Spark shows a record with a wrong number of fields only to a query that reads all of its columns."""
+    fields = [f"_c{position}" for position in range(len(layout.header))]
+    schema = ", ".join(f"{field} STRING" for field in (*fields, "_uneven"))
+    options = {"header": True, "multiLine": layout.multi_line, "columnNameOfCorruptRecord": "_uneven"}
+    rows = spark.read.csv(paths, schema, **options, **DIALECT)
+    if layout.multi_line:
+        commas = f"coalesce({occurrences(without_quoted_fields('_uneven'), ',')}, 0)"
+        widest = f"max(struct({commas}, _metadata.file_path))"
+        found, _ = rows.selectExpr(widest, f"count(coalesce({', '.join(fields)}))").first()
+        if found:
+            _require_fit(unquote(found[1]), found[0], layout.header)
+    return rows
+
+
+def _require_fit(file: str, commas: int, header: Sequence[str]) -> None:
+    if commas >= len(header):
+        raise UnfitDataError(f"{file} has a record of {commas + 1} fields under a header of {len(header)}.")
+
+
+def _literal_path(file: str) -> str:
+    """Spark reads every path as a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", file)

@@ -11,12 +11,15 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import MissingInputError, OutputExistsError, RiskframeError
 
+_TOKEN_DIGITS = 12
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -36,15 +39,31 @@ def require_free(spark: SparkSession, path: str) -> None:
         raise OutputExistsError(f"{path} already exists. Choose another path, or move it away first.")
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a sibling of ``path``, then rename it: ``path`` is either absent or whole."""
-    require_free(spark, path)
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = False) -> None:
+    """Let ``write`` fill a sibling of ``path``, then rename it: ``path`` is either absent or whole.
+
+    With ``replace``, what is at ``path`` is retired, but only once its successor is written.
+    """
+    if not replace:
+        require_free(spark, path)
     draft = f"{path.rstrip('/')}.partial-{_token()}"
     write(draft)
-    require_free(spark, path)
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise RiskframeError(f"Could not rename {draft} to {path}.")
+    if replace:
+        retire(spark, path)
+    _rename(spark, draft, path)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Free ``path`` without losing anything: what is there is kept beside it, as ``_replaced-<time>-<name>``."""
+    if exists(spark, path):
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        _rename(spark, path, f"{parent}{slash}_replaced-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{name}")
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -87,12 +106,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_attempt(df: DataFrame, folder: str, step: str, number: int) -> None:
     """Write the result of one numbered step as Parquet, in a folder that no other try shares."""
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(f"{folder}/{step}-{number}.{_token()}")
+    writer.parquet(attempt_path(folder, step, number))
+
+
+def attempt_path(folder: str, step: str, number: int) -> str:
+    """A new path for one try of a numbered step. More may be appended to it after a dot."""
+    return f"{folder}/{step}-{number}.{_token()}"
 
 
 def finished_attempts(spark: SparkSession, folder: str, step: str) -> dict[int, str]:
     """Map each number of ``step`` to a folder that was written to its end. Half-written ones are ignored."""
-    file_system, pattern = _locate(spark, f"{folder}/{step}-[0-9]*/_SUCCESS")
+    file_system, pattern = _locate(spark, f"{folder}/{step}-[0-9]*.{'[0-9a-f]' * _TOKEN_DIGITS}*/_SUCCESS")
     names = sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
     return {int(name.removeprefix(f"{step}-").split(".")[0]): f"{folder}/{name}" for name in names}
 
@@ -110,7 +134,14 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def _token() -> str:
-    return uuid.uuid4().hex[:12]
+    return uuid.uuid4().hex[:_TOKEN_DIGITS]
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    require_free(spark, target)
+    file_system, location = _locate(spark, target)
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise RiskframeError(f"Could not rename {source} to {target}.")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
