@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import key_filter
-from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.keyed_table import KeyedTable, store_once
 from riskframe.sources.schemas import BUREAU_TYPES, CREDIT
 from riskframe.workspace import checkpoint
 
@@ -24,9 +23,7 @@ def open_credit_table(bureau: DataFrame, folder: str) -> KeyedTable:
     originals = bureau.dropDuplicates([CREDIT]).selectExpr(
         *BUREAU_TYPES, "CAST(NULL AS BIGINT) AS line_id", "'kept' AS action"
     )
-    table = KeyedTable(bureau.sparkSession, folder, [CREDIT], originals.schema)
-    table.upsert(originals, 0)
-    return table
+    return store_once(originals, folder, [CREDIT])
 
 
 def merge_records(table: KeyedTable, records: DataFrame) -> None:
@@ -37,7 +34,7 @@ def merge_records(table: KeyedTable, records: DataFrame) -> None:
     """
     rank = F.row_number().over(Window.partitionBy(CREDIT).orderBy(F.expr(_RECENCY).desc()))
     newest = checkpoint(records.withColumn("_rank", rank).filter("_rank = 1"))
-    stored = table.read(key_filter(newest.select(CREDIT))).selectExpr(CREDIT, f"{_RECENCY} AS _stored")
+    stored = table.read(newest).selectExpr(CREDIT, f"{_RECENCY} AS _stored")
     winners = newest.join(stored, CREDIT, "left").filter(f"_stored IS NULL OR {_RECENCY} > _stored")
     action = "if(_stored IS NULL, 'inserted', 'updated') AS action"
     changes = checkpoint(winners.selectExpr(*BUREAU_TYPES, "line_id", action))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.features.payments import PAYMENT_COUNT, PAYMENT_SPEC, PREFIX, VERSION, VERSION_COUNT, with_measures
 from riskframe.operators.columns import aggregate, project
-from riskframe.operators.joins import attach, key_filter
+from riskframe.operators.joins import attach
 from riskframe.operators.moments import moments_of_pairs, moments_of_rows, statistics_of_moments
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import APPLICANT
@@ -17,6 +18,17 @@ _MOMENTS = moments_of_rows(PAYMENT_SPEC)
 _COUNTS = {"last_batch": "INT", PAYMENT_COUNT: "BIGINT"}
 
 
+def summarise_payments(payments: DataFrame, *by: str) -> DataFrame:
+    """All that the stored block needs of some payments, from one scan, separately for each ``by`` group.
+
+    Rows with ``per_applicant`` hold an applicant's moments. The others list the schedule versions.
+    """
+    applicant = [*by, APPLICANT]
+    figures = {"per_applicant": f"grouping({VERSION}) = 1", PAYMENT_COUNT: "count(1)"} | _MOMENTS
+    levels = with_measures(payments).groupingSets([applicant, [*applicant, VERSION]], *applicant, VERSION)
+    return levels.agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
+
+
 class StoredPaymentBlock:
     """The repayment block in ``folder``, as two tables.
 
@@ -37,10 +49,15 @@ class StoredPaymentBlock:
         Batches come in rising order. Each table takes a batch once, so applying it again changes nothing,
         and after a crash completes only the half that is missing.
         """
-        seen = payments.select(APPLICANT, VERSION).dropna().distinct()
+        if batch not in self.moments.versions() or batch not in self.schedules.versions():
+            self.apply_summary(checkpoint(summarise_payments(payments)), batch)
+
+    def apply_summary(self, summary: DataFrame, batch: int) -> None:
+        """Like ``apply``, for a batch that ``summarise_payments`` has reduced already."""
+        seen = summary.filter("NOT per_applicant").select(APPLICANT, VERSION).dropna()
         run_concurrently(
-            payments.sparkSession,
-            lambda: self._add_moments(payments, batch),
+            summary.sparkSession,
+            lambda: self._add_moments(summary.filter("per_applicant"), batch),
             lambda: self.schedules.upsert(seen, batch),
         )
 
@@ -51,15 +68,13 @@ class StoredPaymentBlock:
         columns |= statistics_of_moments(PAYMENT_SPEC, PREFIX) | {PAYMENT_COUNT: PAYMENT_COUNT}
         return project(attach(self.moments.read(), [schedules], APPLICANT), columns)
 
-    def _add_moments(self, payments: DataFrame, batch: int) -> None:
+    def _add_moments(self, summary: DataFrame, batch: int) -> None:
         applied = self.moments.versions()
         if batch in applied:
             return
-        counts = {"last_batch": str(batch), PAYMENT_COUNT: "count(1)"}
-        moments = aggregate(with_measures(payments), [APPLICANT], counts | _MOMENTS)
+        moments = summary.selectExpr(APPLICANT, f"{batch} AS last_batch", PAYMENT_COUNT, *_MOMENTS)
         if applied:
-            fresh = checkpoint(moments)
-            stored = self.moments.read(key_filter(fresh.select(APPLICANT)))
+            both = self.moments.read(moments).unionByName(moments)
             totals = {"last_batch": "max(last_batch)", PAYMENT_COUNT: f"sum({PAYMENT_COUNT})"}
-            moments = aggregate(stored.unionByName(fresh), [APPLICANT], totals | moments_of_pairs(PAYMENT_SPEC))
+            moments = aggregate(both, [APPLICANT], totals | moments_of_pairs(PAYMENT_SPEC))
         self.moments.upsert(moments, batch)

@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.bureau_merge import merge_records, open_credit_table
-from riskframe.features.payment_refresh import StoredPaymentBlock
+from riskframe.features.payment_refresh import StoredPaymentBlock, summarise_payments
 from riskframe.features.payments import PAYMENT_COUNT, VERSION_COUNT
+from riskframe.functions.arithmetic import count_true
+from riskframe.operators.cleaning import derive
 from riskframe.sources.deliveries import good_records, infer_file_types, parse_files, store_by_verdict
 from riskframe.sources.schemas import APPLICANT, BUREAU, BUREAU_TYPES, CREDIT, DELIVERIES, PAYMENTS
 from riskframe.sources.tables import read_table
-from riskframe.workspace import new_folder, output_folder, run_concurrently
+from riskframe.workspace import new_folder, output_folder, run_concurrently, scratch_table
 
-# The history up to three months ago, then one batch per month, by the day on which an instalment was due.
-MONTHLY_BATCHES = (
-    "days_instalment < -90 OR days_instalment IS NULL",
-    "days_instalment >= -90 AND days_instalment < -60",
-    "days_instalment >= -60 AND days_instalment < -30",
-    "days_instalment >= -30",
-)
+# The first due day of each monthly batch. Batch 0 is the history before them, with the instalments of unknown day.
+MONTH_STARTS = (-90, -60, -30)
 
 
 def read_bureau_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,9 +44,11 @@ def merge_bureau_deliveries(spark: SparkSession, data_dir: str, output_dir: str
 
 def refresh_installment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the repayment block of the older history, then bring it up to date month by month."""
-    history = read_table(spark, data_dir, PAYMENTS)
+    batch = count_true([f"days_instalment >= {start}" for start in MONTH_STARTS])
+    history = derive(read_table(spark, data_dir, PAYMENTS), {"batch": batch})
     block = StoredPaymentBlock(spark, output_folder(spark, "repayment-refresh", output_dir))
-    for number, due in enumerate(MONTHLY_BATCHES):
-        block.apply(history.filter(due), number)
+    with scratch_table(summarise_payments(history, "batch"), "batch", "per_applicant") as summaries:
+        for number in range(len(MONTH_STARTS) + 1):
+            block.apply_summary(summaries.filter(f"batch = {number}"), number)
     shown = ("instal_dpd_max", "instal_dpd_mean", "instal_amt_payment_sum", "instal_payment_diff_var")
     return block.read().select(APPLICANT, "last_batch", PAYMENT_COUNT, VERSION_COUNT, *shown)

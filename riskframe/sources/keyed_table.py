@@ -1,85 +1,147 @@
-"""Upserts on plain Parquet, for jobs that keep a table current."""
+"""Upserts and lookups on plain Parquet, for jobs whose cost must follow the batch and not the stored table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riskframe.errors import UnfitDataError
+from riskframe.operators.joins import key_filter
 from riskframe.operators.reshape import listing
-from riskframe.sources.folders import finished_attempts, write_attempt
+from riskframe.sources.folders import attempt_path, finished_attempts, has_match
+from riskframe.workspace import checkpoint
 
-_FULL, _CHANGES = "full", "changes"
-_VERSION = "_version"
+BUCKET_ROWS = 250_000
+# Parquet skips pages by their least and greatest key, so this is about what looking up one key reads.
+PAGE_ROWS = 500
+# Up to this many keys are handed to the scan as a list; more are joined.
+MAX_LISTED_KEYS = 1_000
+
+_STEP, _VERSION, _BUCKET = "version", "_version", "_bucket"
+
+
+class _Layer(NamedTuple):
+    """A folder with the newest rows of the versions from ``since`` to ``version``."""
+
+    path: str
+    version: int
+    since: int
+    n_rows: int
+    buckets: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per ``key``, changed in numbered versions.
+    """A stored table with one row per ``key``, changed in numbered versions. The first key column is an integer.
 
-    A version holds only the rows that it changes, so its cost follows the batch and not the table. After
-    ``max_changes`` of those, the next version is a full copy, which keeps reads short. Folders older than
-    the last full copy are never read again, and the storage's own retention rules may expire them.
+    A version is a folder of the rows that it changes, bucketed and sorted by that column. It also takes over
+    the folders before it while they are at most twice as large as what it has so far. A table of n rows thus
+    has at most log n folders in use, and a large one is rewritten only once its changes come to half of it.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
     schema: StructType
-    max_changes: int = 16
+    bucket_rows: int = BUCKET_ROWS
 
     def versions(self) -> list[int]:
         """The versions written so far, oldest first."""
-        full, changes = self._stored()
-        return sorted(full | changes)
+        return sorted(self._layers())
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, one per key, in place of older ones. Writing a version again changes nothing."""
-        full, changes = self._stored()
-        if version in full | changes:
+        layers = self._layers()
+        if version in layers:
             return
-        if version < max(full | changes, default=version):
+        if version < max(layers, default=version):
             raise UnfitDataError(f"{self.folder} already has a version later than {version}.")
-        stamped = rows.to(self.schema.toNullable()).withColumn(_VERSION, F.lit(version).cast("bigint"))
-        live = _live_folders(full, changes)
-        if not live:
-            write_attempt(stamped, self.folder, _FULL, version)
-        elif len(live) <= self.max_changes:
-            write_attempt(stamped, self.folder, _CHANGES, version)
-        else:
-            write_attempt(self._newest(stamped.unionByName(self._scan(live))), self.folder, _FULL, version)
+        rows = checkpoint(rows.to(self.schema.toNullable()).withColumn(_VERSION, F.lit(version).cast("bigint")))
+        n_rows, since, taken_over = rows.count(), version, []
+        for layer in _in_use(layers.values()):
+            if layer.n_rows > 2 * n_rows:
+                break
+            n_rows, since = n_rows + layer.n_rows, layer.since
+            taken_over.append(layer)
+        if taken_over:
+            rows = checkpoint(self._newest(rows.unionByName(self._scan(taken_over))))
+            n_rows = rows.count()
+
+        buckets = 1 << (n_rows // self.bucket_rows).bit_length()
+        # Rebalancing lets Spark split the bucket of a dominant key over several tasks.
+        laid_out = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        writer = laid_out.sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET)
+        pages = {"parquet.page.row.count.limit": PAGE_ROWS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        writer.options(**pages).parquet(f"{attempt_path(self.folder, _STEP, version)}.{since}.{n_rows}.{buckets}")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``keys``, a table of key columns, picks some before any versions are compared."""
-        live = _live_folders(*self._stored())
-        if not live:
-            return listing(self.spark, [], self.schema)
-        rows = self._scan(live) if keys is None else self._scan(live).join(keys, keys.columns, "left_semi")
-        return (rows if len(live) == 1 else self._newest(rows)).select(*self.schema.names)
+        """The current rows, or only those whose first key column has a value that it has in ``keys``."""
+        layers = _in_use(self._layers().values())
+        rows = self._scan(layers) if keys is None or not layers else self._look_up(layers, keys)
+        return (self._newest(rows) if len(layers) > 1 else rows).drop(_VERSION)
 
     def changed_by(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
-        full, changes = self._stored()
-        return self._scan([(full | changes)[version]]).filter(F.col(_VERSION) == version).drop(_VERSION)
-
-    def _stored(self) -> tuple[dict[int, str], dict[int, str]]:
-        full, changes = (finished_attempts(self.spark, self.folder, kind) for kind in (_FULL, _CHANGES))
-        return full, changes
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, StructField(_VERSION, LongType())])).parquet(*folders)
+        return self._scan([self._layers()[version]]).filter(F.col(_VERSION) == version).drop(_VERSION)
+
+    def superseded(self) -> list[str]:
+        """The folders that ``read`` no longer needs, for the storage's retention job. Nothing here deletes them."""
+        layers = self._layers().values()
+        return sorted(layer.path for layer in set(layers).difference(_in_use(layers)))
+
+    def _layers(self) -> dict[int, _Layer]:
+        finished = finished_attempts(self.spark, self.folder, _STEP).items()
+        return {version: _Layer(path, version, *map(int, path.split(".")[-3:])) for version, path in finished}
+
+    def _look_up(self, layers: Sequence[_Layer], keys: DataFrame) -> DataFrame:
+        """Bucket counts are powers of two, so a key's bucket in the largest layer tells it in all the others."""
+        first = self.key[0]
+        keys = keys.select(first).dropna()
+        bucket = self._bucket(max(layer.buckets for layer in layers))
+        listed = dict(keys.distinct().select(first, bucket).limit(MAX_LISTED_KEYS + 1).collect())
+        if len(listed) <= MAX_LISTED_KEYS:
+            return self._scan(layers, listed.values()).filter(f"{first} IN ({', '.join(map(str, listed)) or 'NULL'})")
+        touched = [number for (number,) in keys.select(bucket).distinct().collect()]
+        return self._scan(layers, touched).join(key_filter(keys), first, "left_semi").to(self._stored_schema())
+
+    def _scan(self, layers: Sequence[_Layer], touched: Collection[int] | None = None) -> DataFrame:
+        def buckets(layer: _Layer) -> str:
+            return "*" if touched is None else ",".join(sorted({str(number % layer.buckets) for number in touched}))
+
+        patterns = [f"{layer.path}/{_BUCKET}={{{buckets(layer)}}}" for layer in layers]
+        present, schema = [pattern for pattern in patterns if has_match(self.spark, pattern)], self._stored_schema()
+        if not present:
+            return listing(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*present)
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema.toNullable(), StructField(_VERSION, LongType())])
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("bigint")), F.lit(buckets))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).filter("_age = 1").drop("_age")
 
 
-def _live_folders(full: Mapping[int, str], changes: Mapping[int, str]) -> list[str]:
-    """The last full copy and the changes after it."""
-    if not full:
-        return []
-    return [full[max(full)], *(path for version, path in changes.items() if version > max(full))]
+def store_once(rows: DataFrame, folder: str, key: Sequence[str]) -> KeyedTable:
+    """The table in ``folder``, started from ``rows`` as version 0 if it is not there yet."""
+    table = KeyedTable(rows.sparkSession, folder, key, rows.schema)
+    if not table.versions():
+        table.upsert(rows, 0)
+    return table
+
+
+def _in_use(layers: Collection[_Layer]) -> list[_Layer]:
+    """The layers that no later one took over, newest first."""
+    in_use: list[_Layer] = []
+    for layer in sorted(layers, key=lambda layer: -layer.version):
+        if not in_use or layer.version < in_use[-1].since:
+            in_use.append(layer)
+    return in_use

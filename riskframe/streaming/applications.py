@@ -12,18 +12,11 @@ from riskframe.features.matrix import Encoding, fit_encoding, history_blocks
 from riskframe.models.in_service import score_labelled
 from riskframe.models.nodes import ModelSet
 from riskframe.operators.columns import aggregate
-from riskframe.operators.joins import attach, key_filter
+from riskframe.operators.joins import attach
 from riskframe.operators.ordering import small_running_totals
 from riskframe.operators.reshape import listing
-from riskframe.sources.folders import (
-    exists,
-    finished_attempts,
-    read_json,
-    write_attempt,
-    write_json,
-    write_parquet_once,
-)
-from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.folders import exists, finished_attempts, read_json, write_attempt, write_json
+from riskframe.sources.keyed_table import KeyedTable, store_once
 from riskframe.sources.schemas import APPLICANT, APPLICATION, LABEL
 from riskframe.sources.tables import Sources
 from riskframe.streaming.runtime import StreamJob, commit
@@ -36,12 +29,12 @@ def maintain_feature_rows(stream: DataFrame, training: DataFrame, histories: Sou
     """Append a whole matrix row per arriving application, with ``n_unseen``, its count of unknown texts.
 
     The encoding is learned from ``training`` and the histories are rolled up once, before the first start.
-    Each batch picks its applicants out of the stored blocks before joining, so the blocks are not shuffled.
+    The blocks are stored by applicant, so a batch reads only the parts that hold its own.
     """
     spark = stream.sparkSession
     encoding = _learn_once(training, histories, f"{folder}/encoding.json")
     planned = history_blocks(histories, encoding)
-    blocks = map_concurrently(spark, lambda name: write_parquet_once(planned[name], f"{folder}/{name}"), planned)
+    blocks = map_concurrently(spark, lambda name: store_once(planned[name], f"{folder}/{name}", [APPLICANT]), planned)
 
     vocabulary, table = encoding.vocabularies[APPLICATION], f"{folder}/table"
 
@@ -51,13 +44,12 @@ def maintain_feature_rows(stream: DataFrame, training: DataFrame, histories: Sou
 
     def append(batch: DataFrame, number: int) -> None:
         if number not in finished_attempts(spark, table, "batch"):
-            keys = key_filter(batch.select(APPLICANT))
-            theirs = [block.join(keys, APPLICANT, "left_semi") for block in blocks.values()]
-            write_attempt(feature_rows(batch, theirs), table, "batch", number)
+            theirs = map_concurrently(spark, lambda name: blocks[name].read(batch), blocks)
+            write_attempt(feature_rows(batch, theirs.values()), table, "batch", number)
 
     def stored() -> DataFrame:
         batches = finished_attempts(spark, table, "batch").values()
-        return spark.read.parquet(*batches) if batches else feature_rows(training.limit(0), blocks.values())
+        return spark.read.parquet(*batches) if batches else feature_rows(training.limit(0), planned.values())
 
     return StreamJob(stream.writeStream.foreachBatch(append), folder, stored)
 

@@ -12,11 +12,11 @@ from riskframe.features import previous
 from riskframe.features.payment_refresh import StoredPaymentBlock
 from riskframe.operators.columns import aggregate
 from riskframe.operators.encoding import holds
-from riskframe.operators.joins import key_filter
 from riskframe.operators.rollups import count_links, mean_over_links, share, statistics
-from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.keyed_table import KeyedTable, store_once
 from riskframe.sources.schemas import APPLICANT, CREDIT
-from riskframe.streaming.runtime import StreamJob, commit, upsert_into_table
+from riskframe.streaming.runtime import StreamJob, upsert_into_table
+from riskframe.workspace import checkpoint
 
 # What is tracked per credit. Status C is closed, and 1 to 5 are rising arrears.
 _CREDIT_FIGURES = statistics({"months_balance": ("size", "max")}) | {
@@ -50,19 +50,20 @@ def maintain_balance_rollup(stream: DataFrame, credits: DataFrame, folder: str)
     """Keep each applicant's unweighted means over the monthly reports of their ``credits`` current.
 
     Spark's state holds the first level, per credit. Each batch stores the changed credits under their
-    applicants, then takes the second level again for just those applicants.
+    applicants, then takes the second level again for just those applicants. Which applicant a credit belongs
+    to is stored before the first start, so no batch reads ``credits``.
     """
-    links = count_links(credits, APPLICANT, CREDIT)
+    links = store_once(count_links(credits, APPLICANT, CREDIT), f"{folder}/links", [CREDIT, APPLICANT])
     means = {"n_credits": "sum(n_links)"} | {f"{name}_mean": mean_over_links(name) for name in _CREDIT_FIGURES}
     per_credit = aggregate(stream, [CREDIT], _CREDIT_FIGURES)
 
     spark = stream.sparkSession
-    owned = KeyedTable(spark, f"{folder}/credits", [APPLICANT, CREDIT], per_credit.join(links, CREDIT).schema)
+    owned = KeyedTable(spark, f"{folder}/credits", [APPLICANT, CREDIT], per_credit.join(links.read(), CREDIT).schema)
     rollup = KeyedTable(spark, f"{folder}/table", [APPLICANT], aggregate(owned.read(), [APPLICANT], means).schema)
 
     def store(changed_credits: DataFrame, number: int) -> None:
-        commit(owned, changed_credits.join(links, CREDIT), number)
-        concerned = key_filter(owned.changed_by(number).select(APPLICANT))
-        rollup.upsert(aggregate(owned.read(concerned), [APPLICANT], means), number)
+        changed = checkpoint(changed_credits)
+        owned.upsert(changed.join(links.read(changed), CREDIT), number)
+        rollup.upsert(aggregate(owned.read(owned.changed_by(number)), [APPLICANT], means), number)
 
     return StreamJob(per_credit.writeStream.outputMode("update").foreachBatch(store), folder, rollup.read)

@@ -60,11 +60,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``checkpoint`` for a bulky table: it is stored compressed, and only until the block ends."""
     spark = df.sparkSession
     with scratch_folder(spark, shared_folder(spark)) as folder:
-        df.write.parquet(folder, compression="zstd")
+        df.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
         yield spark.read.schema(df.schema).parquet(folder)
 
 

@@ -13,6 +13,13 @@ from tests.rough_data import roughen
 from tests.support import load_tables, save_tables
 
 
+def sample_dir(name: str) -> str:
+    """The folder of one sample data set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -33,13 +40,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About a hundred applications."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About a thousand applications, enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """About ten thousand applications, enough to hold models to a level of accuracy."""
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

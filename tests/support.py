@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -12,17 +12,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.models.settings import BoostingSettings
 from riskframe.sources.schemas import DELIVERIES, SAVED_MODELS, SOURCE_TABLES
 
 TABLES = (*SOURCE_TABLES, DELIVERIES, SAVED_MODELS)
+# A few small trees, so that a fit takes seconds.
+QUICK_FIT = BoostingSettings(max_rounds=3, max_depth=3, max_bins=32)
 
 
-def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
+def run_sql(sql: str, data_dir: str | Path, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = f"{path}/*.parquet" if path.is_dir() else path
@@ -48,6 +51,18 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_moved(spark: SparkSession, step: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the tasks of ``step`` read from files and wrote to them, by Spark's own stage metrics."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    step()
+    context.listenerBus().waitUntilEmpty()
+    # Spark soon forgets the stages that it skipped.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = list(map(context.statusStore().lastStageAttempt, known))
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
 def load_tables(data_dir: str | Path) -> dict[str, pa.Table]:
     """All tables of a data folder, to be altered and saved elsewhere."""
     return {name: pq.read_table(Path(data_dir) / f"{name}.parquet") for name in TABLES}

@@ -2,14 +2,16 @@
 
 import json
 import math
+import shutil
 from types import SimpleNamespace
 
 import pytest
 
 from riskframe.errors import MissingInputError, OutputExistsError, RiskframeError, UnfitDataError
+from riskframe.features.matrix_files import read_matrix
 from riskframe.operators.reshape import listing
 from riskframe.sources import folders
-from riskframe.sources.csv_files import read_csv, write_csv
+from riskframe.sources.csv_files import read_csv, read_texts, write_csv
 from riskframe.sources.deliveries import good_records, infer_file_types, parse_files, quarantined
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import SOURCE_TABLES
@@ -46,6 +48,51 @@ def test_a_declared_integer_may_be_written_with_a_zero_fraction(spark, tmp_path)
     assert rows(read_csv(spark, str(path), {"month": "INT"})) == [(None,), (-18,), (20,)]
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("sk_id_curr,target,Rate,rate\n1,0,1000,10\n")
+    (tmp_path / "b [late], 100%.csv").write_bytes(b"\xef\xbb\xbfrate,Rate,TARGET,sk_id_curr\r\n20,2000,,2\r\n")
+    (tmp_path / "c.csv").write_text("")
+    assert rows(read_texts(spark, str(tmp_path), lambda name: name.replace("TARGET", "target"))) == [
+        ("1", "0", "1000", "10"),
+        ("2", None, "2000", "20"),
+    ]
+    matrix = shutil.copytree(tmp_path, tmp_path.with_suffix(".csv"))
+    assert rows(read_matrix(spark, str(matrix))) == [(1, 0, 1000.0, 10.0), (2, None, 2000.0, 20.0)]
+
+
+# Deliberately broken files, made up for the test.
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        ("id,x,y\n2,1,5,7\n", "b.csv has a record of 4 fields under a header of 3"),
+        ('id,x,y\n1,"two\nlines",3\n2,1,5,,7\n', "b.csv has a record of 5 fields under a header of 3"),
+        ('id,x,y\n1,"open,3\n2,1,5\n', "never closed"),
+        ("id,x,z\n2,1,5\n", r"differ in the columns \['y', 'z'\]"),
+        ("id,x,X\n2,1,5\n", "names a column twice"),
+    ],
+)
+def test_a_file_that_would_give_wrong_values_is_refused(spark, tmp_path, content, message):
+    (tmp_path / "a.csv").write_text("id,x,y\n1,2,3\n")
+    (tmp_path / "b.csv").write_text(content)
+    with pytest.raises(UnfitDataError, match=message):
+        read_csv(spark, str(tmp_path), dict.fromkeys(("id", "x", "y"), "STRING")).select("id").collect()
+
+
+def test_quoted_line_breaks_and_commas_are_kept_and_short_records_padded(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines, ""quoted"", and more"\n2\n')
+    (tmp_path / "b.csv").write_text('id,note\n3,"a,b,c"\n4,5" disk\n5\n')
+    notes = ['two\nlines, "quoted", and more', None, "a,b,c", '5" disk', None]
+    assert rows(read_csv(spark, str(tmp_path))) == list(enumerate(notes, 1))
+
+
+def test_an_ordinary_file_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,note\n" + "".join(f'{number},"a,b"\n' for number in range(2_000)))
+    in_small_splits = spark.newSession()
+    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    ids, tasks = zip(*rows(read_csv(in_small_splits, str(tmp_path)).selectExpr("id", "spark_partition_id()")))
+    assert ids == tuple(range(2_000)) and len(set(tasks)) > 1
+
+
 def test_an_absent_folder_or_application_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No data folder"):
         load_sources(spark, str(tmp_path / "nowhere"))
@@ -90,17 +137,33 @@ def test_a_failed_write_leaves_the_path_free_and_a_finished_one_is_never_replace
     assert folders.read_json(spark, path) == json.loads((tmp_path / "state.json").read_text()) == {"mean": 0.1 + 0.2}
 
 
-def test_a_keyed_table_follows_its_upserts_across_full_copies(spark, tmp_path):
+def test_a_keyed_table_follows_its_upserts_while_versions_are_merged(spark, tmp_path):
     schema = listing(spark, [], "k INT, x INT").schema
-    table = KeyedTable(spark, str(tmp_path), ["k"], schema, max_changes=1)
+    table = KeyedTable(spark, str(tmp_path), ["k"], schema, bucket_rows=2)
     assert rows(table.read()) == []
-    batches = [{1: 10, 2: 20}, {2: None, 3: 30}, {1: 11}, {4: 40}]
+    batches = [{1: 10, 2: 20}, {2: None, 3: 30}, {1: 11}, {}, {4: 40}]
     for version, batch in enumerate(batches):
         table.upsert(listing(spark, batch.items(), schema), version)
-    assert len(list(tmp_path.glob("full-*"))) == 2
+    assert rows(table.changed_by(2)) == [(1, 11)] and rows(table.changed_by(4)) == [(4, 40)]
+    assert len(table.superseded()) == 4
     assert rows(table.read()) == [(1, 11), (2, None), (3, 30), (4, 40)]
-    assert rows(table.read(listing(spark, [(1,), (4,)], "k INT"))) == [(1, 11), (4, 40)]
-    assert rows(table.changed_by(2)) == [(1, 11)]
+    assert rows(table.read(listing(spark, [(1,), (4,), (4,), (9,), (None,)], "k BIGINT"))) == [(1, 11), (4, 40)]
+    assert rows(table.read(listing(spark, [], "k INT"))) == []
+
+
+def test_small_changes_never_rewrite_a_large_table_and_lookups_open_only_their_buckets(spark, tmp_path, monkeypatch):
+    base = spark.range(5_000).selectExpr("id AS k", "0 AS x")
+    table = KeyedTable(spark, str(tmp_path), ["k"], base.schema, bucket_rows=500)
+    table.upsert(base, 0)
+    for version in range(1, 7):
+        table.upsert(listing(spark, [(version, version)], base.schema), version)
+    assert len(table.versions()) - len(table.superseded()) <= 3 and "version-0." not in str(table.superseded())
+
+    keys = listing(spark, [(3,), (4_000,)], "k BIGINT")
+    for listed in (2, 1):
+        monkeypatch.setattr("riskframe.sources.keyed_table.MAX_LISTED_KEYS", listed)
+        assert rows(table.read(keys)) == [(3, 3), (4_000, 0)]
+        assert len(table.read(keys).inputFiles()) <= 4 < 16 < len(table.read().inputFiles())
 
 
 def test_a_keyed_table_ignores_replays_and_half_written_versions(spark, tmp_path):
@@ -109,7 +172,7 @@ def test_a_keyed_table_ignores_replays_and_half_written_versions(spark, tmp_path
     table.upsert(first, 5)
     table.upsert(second, 5)
     table.upsert(second, 6)
-    next(tmp_path.glob("changes-6.*/_SUCCESS")).unlink()
+    next(tmp_path.glob("version-6.*/_SUCCESS")).unlink()
     assert (table.versions(), rows(table.read())) == ([5], [(1, 10)])
     table.upsert(second, 6)
     assert rows(table.read()) == [(1, 20)]

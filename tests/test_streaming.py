@@ -5,12 +5,13 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import BALANCES, DELIVERIES, PAYMENTS, PREVIOUS, TEST, TRAIN
 from riskframe.statements import statement
 from riskframe.streaming import jobs
 from riskframe.streaming.histories import maintain_decisions, maintain_payment_block
 from riskframe.streaming.runtime import stream_table
-from tests.support import assert_same_rows, load_tables, run_sql, save_tables
+from tests.support import assert_same_rows, load_tables, rows_moved, run_sql, save_tables
 
 STREAMED_TABLE = {
     "stream_bureau_csv_ingest": DELIVERIES,
@@ -59,9 +60,9 @@ def test_each_batch_stores_only_the_applicants_that_it_changed(spark, rough_dir,
     feed = Feed(rough_dir, PREVIOUS, tmp_path / "data", pieces=40)
     delivered = [set(feed.deliver()["sk_id_curr"].to_pylist()) for _ in range(3)]
     stream = stream_table(spark, feed.data_dir, PREVIOUS, files_per_batch=1)
-    maintain_decisions(stream, str(tmp_path / "out")).catch_up()
-    versions = (tmp_path / "out" / "table").iterdir()
-    stored = [set(pq.read_table(version)["sk_id_curr"].to_pylist()) for version in versions]
+    result = maintain_decisions(stream, str(tmp_path / "out")).catch_up()
+    table = KeyedTable(spark, str(tmp_path / "out" / "table"), ["sk_id_curr"], result.schema)
+    stored = [{row.sk_id_curr for row in table.changed_by(version).collect()} for version in table.versions()]
     assert sorted(map(sorted, stored)) == sorted(map(sorted, delivered))
 
 
@@ -78,3 +79,18 @@ def test_a_running_stream_picks_up_files_that_arrive_later(spark, rough_dir, tmp
     finally:
         running.stop()
     assert_same_rows(job.result(), run_sql(statement("installment_features"), rough_dir))
+
+
+@pytest.mark.parametrize("name", list(STREAMED_TABLE)[1:5])
+def test_a_batch_of_one_row_reads_and_writes_little_of_what_is_stored(spark, large_dir, tmp_path, name):
+    feed, job = Feed(large_dir, STREAMED_TABLE[name], tmp_path / "data", pieces=1), getattr(jobs, name)
+    (everything,) = feed.waiting
+    feed.waiting = [everything[:1], everything[1:]]
+
+    def take_next_delivery():
+        feed.deliver()
+        job(spark, feed.data_dir, str(tmp_path / "out"))
+
+    _, stored = rows_moved(spark, take_next_delivery)
+    read, written = rows_moved(spark, take_next_delivery)
+    assert 0 < read < stored / 15 and 0 < written <= 2

@@ -17,7 +17,7 @@ def test_a_refresh_survives_a_crash_and_a_replay_and_touches_only_its_applicants
     block.apply(recent, 1)
 
     # As if the run had died between its two tables.
-    next(tmp_path.glob("moments/changes-1.*/_SUCCESS")).unlink()
+    next(tmp_path.glob("moments/version-1.*/_SUCCESS")).unlink()
     block.apply(recent, 1)
     written = file_times(tmp_path)
     block.apply(recent, 1)
@@ -34,6 +34,6 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, rough_dir, tmp
     assert_same_rows(merge_bureau_deliveries(spark, rough_dir, str(tmp_path)), first)
     assert file_times(tmp_path / "credits") == written
 
-    assert set(BUREAU_TYPES) <= set(spark.read.parquet(str(next(tmp_path.glob("credits/changes-1.*")))).columns)
+    assert set(BUREAU_TYPES) <= set(spark.read.parquet(str(next(tmp_path.glob("credits/version-1.*")))).columns)
     set_aside = quarantined(spark.read.parquet(str(next(tmp_path.glob("deliveries-*/lines.parquet")))))
     assert set_aside.filter("file_name = 'odd.csv'").count() == 10
