@@ -24,10 +24,12 @@ def _parser() -> argparse.ArgumentParser:
     paths.add_argument("--matrix", default="matrix.parquet", help="feature matrix; CSV if it ends in .csv")
     paths.add_argument("--model-dir", default="models", help="fold models and their reports")
     paths.add_argument("--predictions", default="predictions.csv", help="scores of unlabelled applications")
+    paths.add_argument("--replace", action="store_true", help="set an earlier run's outputs aside and start afresh")
 
     preprocessing = parser.add_argument_group("preprocessing")
     preprocessing.add_argument("--max-rows", type=int, help="cut every source to this many rows, for a trial")
     preprocessing.add_argument("--narrow", action="store_true", help="store the matrix in the narrowest types")
+    preprocessing.add_argument("--infer-schema", action="store_true", help="infer all types of CSV sources")
 
     training = parser.add_argument_group("training")
     defaults = workflow.FULL_TRAINING
@@ -50,8 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         max_bins=options.max_bins,
     )
     paths = options.data_dir, options.matrix, options.model_dir, options.predictions
+    choices = {name: getattr(options, name) for name in ("mode", "max_rows", "narrow", "infer_schema", "replace")}
     try:
-        workflow.run(open_session(), *paths, options.mode, options.max_rows, options.narrow, settings)
+        workflow.run(open_session(), *paths, settings=settings, **choices)
     except RiskframeError as error:
         print(f"riskframe: {error}", file=sys.stderr)
         return 1

@@ -1,16 +1,19 @@
 """Fitting on a planted signal, and the node tables that come out."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
-from riskframe.errors import NoLabelsError
+from riskframe.errors import NoLabelsError, RiskframeError
 from riskframe.models.boosting import boost, export_nodes, fit_model
 from riskframe.models.inputs import slot_vector
 from riskframe.models.learning_curves import staged_auc, stopping_rounds
+from riskframe.models.mllib_trees import read_trees
+from riskframe.models.model_folder import ModelFolder
 from riskframe.models.nodes import NODE_SCHEMA, ModelSet
 from riskframe.models.scoring import ensemble_scores
 from riskframe.models.settings import RELAXED_LIMITS, TUNED_LIMITS, BoostingSettings, ClassCounts, leaf_limits
@@ -53,11 +56,38 @@ def scores_of(matrix, nodes):
     return np.array(rows(scored.select("id", "y", "score"))).T[1:]
 
 
-def test_leaf_limits_relax_below_a_thousand_rows_and_always_allow_a_split():
+def test_leaf_limits_relax_below_a_thousand_rows():
     assert (leaf_limits(999), leaf_limits(1_000)) == (RELAXED_LIMITS, TUNED_LIMITS)
-    assert ClassCounts(64, 736).min_leaf_rows() == 5
-    assert ClassCounts(80, 920).min_leaf_rows() == 250
-    assert ClassCounts(640, 7_360).min_leaf_rows() == 535
+    assert ClassCounts(80, 920).min_weight_share() == ClassCounts(920, 80).min_weight_share() == 39.3259775 / 460
+
+
+@pytest.mark.parametrize("size", [999, 1_000, 1_500])
+def test_every_leaf_keeps_the_limits_of_its_size_and_the_signal_is_still_learned(spark, size):
+    debt, luck = "pmod(xxhash64(id, 1), 1000) / 1000", "pmod(xxhash64(id, 2), 1000) / 1000"
+    defaulted = f"CAST({luck} < pow({debt}, 6) / 2 AS INT)"
+    table = spark.range(-500, size).selectExpr("id", f"{debt} AS debt", f"{defaulted} AS y")
+    laid_out = TrainingSet.with_holdout(table, "id", "y", "id < 0")
+    labels, scores = scores_of(table, boost(laid_out, HOLDOUT, BoostingSettings(), rounds=1))
+    assert pairwise_roc_auc(labels[:500], scores[:500]) >= 0.7
+
+    labels, scores, limits = labels[500:], scores[500:], leaf_limits(size)
+    curvature = 0.25 * np.where(labels == 1, (labels == 0).sum() / labels.sum(), 1)
+    lightest = min(curvature[scores == leaf].sum() for leaf in set(scores))
+    assert limits.min_child_weight <= lightest and (lightest < TUNED_LIMITS.min_child_weight) == (size < 1_000)
+    assert np.unique(scores, return_counts=True)[1].min() >= limits.min_child_samples
+
+
+def test_gaps_of_a_mostly_zero_feature_can_go_with_its_high_values(spark):
+    share = "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN 0.9D ELSE 0D END AS share"
+    table = spark.range(400).selectExpr("id", share, "CAST(id % 10 < 2 AS INT) AS y")
+    root = boost(TrainingSet.with_holdout(table, "id", "y", "id < 50"), HOLDOUT, SETTINGS, rounds=1).first()
+    assert (root.feature, root.threshold, root.missing_left) == ("share", 0.45, False)
+
+
+def test_a_description_that_cannot_be_read_whole_is_refused():
+    changed = SimpleNamespace(toDebugString="If (feature 0 in {1.0})\nPredict: 1.0\nPredict: 2.0", totalNumNodes=3)
+    with pytest.raises(RiskframeError, match="2 of the model's 3"):
+        read_trees(changed)
 
 
 def test_features_that_cannot_be_split_get_no_slot(training):
@@ -111,7 +141,7 @@ def test_growing_the_fit_in_steps_finds_the_round_that_one_long_search_does(trai
     longest = boost(training, HOLDOUT, settings, settings.max_rounds)
     search = stopping_rounds(staged_auc(training.rows, ModelSet(longest), training.expressions(), "y"), 1).first()
     model = fit_model(training, HOLDOUT, settings)
-    assert (model.best_round, model.curve.count()) == (search.best_round, search.stop_round)
+    assert (model.best_round, model.curve.count()) == (search.best_round, 2 * search.stop_round)
     assert rows(model.nodes) == rows(longest.filter(f"tree_no <= {search.best_round}"))
 
 
@@ -122,3 +152,24 @@ def test_one_class_gives_a_constant_model_and_no_label_gives_an_error(matrix):
     assert model.best_round == SETTINGS.max_rounds and 0 < score < 0.01
     with pytest.raises(NoLabelsError):
         TrainingSet.stratified(derive(matrix, {"y": "CAST(NULL AS INT)"}), "id", "y")
+
+
+def test_a_search_reports_its_progress_and_a_restart_goes_on_from_it(spark, matrix, tmp_path, monkeypatch, caplog):
+    endless = TrainingSet.with_holdout(derive(matrix, {"y": f"if({HELD_OUT}, 0, y)"}), "id", "y", HELD_OUT)
+    settings, folder, lengths = replace(SETTINGS, patience=1), ModelFolder(spark, str(tmp_path)), []
+
+    def fail_once(training, fold, settings, rounds, features):
+        lengths.append(rounds)
+        if lengths == [2, 4]:
+            raise OSError("the cluster went away")
+        return boost(training, fold, settings, rounds, features)
+
+    monkeypatch.setattr("riskframe.models.boosting.boost", fail_once)
+    monkeypatch.setattr("riskframe.models.boosting.REPORT_PERIOD", 2)
+    with caplog.at_level("INFO", "riskframe"), pytest.raises(OSError, match="went away"):
+        folder.fit(endless, HOLDOUT, settings)
+    assert "Fold 1 after 2 trees: ROC-AUC 0." in caplog.text and folder.finished_folds() == []
+    assert folder.fit(endless, HOLDOUT, settings).best_round == 4 and lengths == [2, 4, 4]
+
+    stopped = fit_model(endless, HOLDOUT, replace(settings, stops_without_auc=True))
+    assert (stopped.best_round, stopped.curve.groupBy().max("round_no").first()[0]) == (1, 2)

@@ -12,10 +12,11 @@ from riskframe import workflow
 from riskframe.__main__ import main
 from riskframe.errors import MissingInputError, OutputExistsError, UnfitDataError
 from riskframe.models.model_folder import ModelFolder
-from riskframe.plans.training import SHORT_TRAINING, train_cross_validated
+from riskframe.plans.training import train_cross_validated
 from riskframe.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, TEST, TRAIN
 from riskframe.sources.tables import load_sources, read_table
 from tests.support import (
+    QUICK_FIT,
     file_times,
     load_tables,
     pairwise_roc_auc,
@@ -25,7 +26,7 @@ from tests.support import (
     with_column,
 )
 
-SETTINGS = replace(SHORT_TRAINING, max_rounds=5)
+SETTINGS = replace(QUICK_FIT, max_rounds=5)
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,9 @@ def test_the_saved_curve_and_metrics_agree_with_the_scores(scores, run_dir):
 
 
 def test_each_saved_learning_curve_peaks_at_its_folds_reported_roc_auc(spark, scores, run_dir):
-    peaks = spark.read.parquet(str(run_dir / "models" / "curve-*")).groupBy("fold").max("roc_auc")
+    curves = ModelFolder(spark, str(run_dir / "models")).curves()
+    assert curves.filter("split = 'train' AND roc_auc > 0.5").count() == 5 * SETTINGS.max_rounds
+    peaks = curves.filter("split = 'valid'").groupBy("fold").max("roc_auc")
     assert dict(peaks.collect()) == pytest.approx(scores.groupby("fold").fold_roc_auc.first().to_dict())
 
 
