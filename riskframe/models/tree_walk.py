@@ -34,6 +34,12 @@ def margins(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
     return total
 
 
+def leaves_reached(tree: Tree, columns: np.ndarray) -> np.ndarray:
+    """The number of the leaf at which each row ends."""
+    root, leaf_values = tree
+    return np.broadcast_to(_leaf_reached(root, columns, np.min_scalar_type(len(leaf_values) - 1)), columns.shape[1])
+
+
 def _leaf_reached(node: int | tuple, columns: np.ndarray, leaf_type: np.dtype) -> int | np.ndarray:
     if isinstance(node, int):
         return node

@@ -87,6 +87,11 @@ def indicator_counts(df: DataFrame, counts: Expressions | None = None, keep: Seq
     return aggregate(union_all([found, always]), ["column_name", "category"], totals)
 
 
+def indicator_names(df: DataFrame) -> DataFrame:
+    """The ``feature`` name of every indicator that the text columns would give, however many there are."""
+    return indicator_counts(df).selectExpr(f"{INDICATOR_NAME} AS feature").distinct()
+
+
 def collect_vocabulary(
     categories: DataFrame, columns: Iterable[str], max_categories: int = MAX_CATEGORIES
 ) -> Vocabulary:

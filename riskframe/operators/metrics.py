@@ -15,6 +15,7 @@ from riskframe.operators.cleaning import derive
 from riskframe.operators.columns import Expressions, aggregate
 from riskframe.operators.ordering import BAND_ROWS, in_bands, running_totals, with_position
 from riskframe.operators.reshape import union_all
+from riskframe.workspace import checkpoint
 
 # Where every precision-recall curve starts: nothing is flagged yet.
 _ORIGIN = {"point": "0L", "tp": "0L", "fp": "0L", "precision": "1D", "recall": "0D"}
@@ -123,10 +124,11 @@ def operating_points(curve: DataFrame, recall_goals_pct: Sequence[int]) -> DataF
 def lift_table(df: DataFrame, key: str, label: str, order_by: str, score: str, bands: int = 10) -> DataFrame:
     """Compare the mean ``score`` with the share of positives in equally large bands.
 
-    Band 1 has the highest ``order_by``; ties go by rising ``key``.
+    Band 1 has the highest ``order_by``; ties go by rising ``key``. The rows are stored first, because sorting
+    reads them twice and scores are costly.
     """
     columns = dict.fromkeys([key, label, order_by, score])
-    ranked, rows = with_position(df.select(*columns), [F.desc(order_by), key])
+    ranked, rows = with_position(checkpoint(df.select(*columns)), [F.desc(order_by), key])
     banded = derive(ranked, {"band": f"CAST(1 + {bands} * position DIV {max(rows, 1)} AS INT)"})
     figures = {"n_rows": "count(1)", "n_positive": f"count_if({label} = 1)", "mean_score": f"avg({score})"}
     all_positives = "sum(n_positive) OVER ()"

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ByteType, IntegralType
 
+from riskframe.functions.arithmetic import defined
 from riskframe.operators.columns import feature_name, features_of, numeric_features, project
 from riskframe.operators.reshape import summarise_columns
 
@@ -20,12 +21,17 @@ _BYTES = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "doubl
 
 
 class ColumnRange(NamedTuple):
-    """The least and greatest value of a column, None if it has no values, and the type they allow."""
+    """The least and greatest value of a column, None if it has no values, and the type they allow.
+
+    The mean and the table's rows come from the same scan.
+    """
 
     column_name: str
     min_value: float | None
     max_value: float | None
     narrow_type: str
+    mean_value: float | None = None
+    n_rows: int = 0
 
 
 def narrowest_type(least: float | None, greatest: float | None, integral: bool) -> str:
@@ -44,20 +50,23 @@ def column_ranges(df: DataFrame, without: Collection[str] = ()) -> list[ColumnRa
     """Measure all numeric columns in one scan."""
     numbers = numeric_features(df, without)
     integral = {feature_name(field) for field in df.schema if isinstance(field.dataType, IntegralType)}
-    summary = summarise_columns(df, numbers, {"least": "min(value)", "greatest": "max(value)"})
-    extremes = dict.fromkeys(numbers, (None, None)) | {row[0]: row[1:] for row in summary.collect()}
+    figures = {"least": "min(value)", "greatest": "max(value)", "mean": defined("avg(value)"), "n_rows": "count(1)"}
+    found = {row[0]: row[1:] for row in summarise_columns(df, numbers, figures).collect()}
     return [
-        ColumnRange(name, least, greatest, narrowest_type(least, greatest, name in integral))
-        for name, (least, greatest) in extremes.items()
+        ColumnRange(name, least, greatest, narrowest_type(least, greatest, name in integral), *more)
+        for name, (least, greatest, *more) in (dict.fromkeys(numbers, (None, None)) | found).items()
     ]
 
 
+def narrowable_ranges(df: DataFrame) -> list[ColumnRange]:
+    """``column_ranges`` without the columns that are single bytes already."""
+    return column_ranges(df, without=[field.name for field in df.schema if field.dataType == ByteType()])
+
+
 def narrowed(df: DataFrame, ranges: Iterable[ColumnRange] | None = None) -> DataFrame:
     """Cast every numeric column to its narrowest type. Without ``ranges`` this scans ``df`` once."""
-    if ranges is None:
-        ranges = column_ranges(df, without=[field.name for field in df.schema if field.dataType == ByteType()])
     columns = features_of(df)
-    for measured in ranges:
+    for measured in narrowable_ranges(df) if ranges is None else ranges:
         columns[measured.column_name] = f"CAST({columns[measured.column_name]} AS {measured.narrow_type})"
     return project(df, columns)
 

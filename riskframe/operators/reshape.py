@@ -63,6 +63,20 @@ def with_every(df: DataFrame, name: str, expected: Iterable[str], counts: Sequen
     return complete.fillna(0, list(counts)) if counts else complete
 
 
+def with_zeros(sparse: DataFrame, key: str, features: DataFrame) -> DataFrame:
+    """Give each ``key`` a ``value`` for every ``feature`` of a table of any length: its own, or else 0.
+
+    Any other column of ``sparse`` must follow from the key. Keys are dealt into lanes that each get a copy of
+    the features, so no task needs them all in memory, and the zeros are made after the last shuffle.
+    """
+    lanes = int(sparse.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keep = sparse.drop("feature", "value").columns
+    own = aggregate(sparse, keep, {"_values": "map_from_entries(collect_list(struct(feature, value)))"})
+    copies = features.selectExpr("feature", f"explode(sequence(0, {lanes - 1})) AS _lane")
+    complete = own.withColumn("_lane", F.pmod(F.hash(key), F.lit(lanes))).join(copies, "_lane")
+    return complete.selectExpr(*keep, "feature", "coalesce(try_element_at(_values, feature), 0D) AS value")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Put tables under each other by column name. A column that one of them lacks is NULL there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.arithmetic import defined
 from riskframe.functions.literals import quote
 from riskframe.operators.columns import Expressions, aggregate
-from riskframe.operators.encoding import Vocabulary, holds
+from riskframe.operators.encoding import INDICATOR_NAME, Vocabulary, category_counts, holds
 
 # Column to the statistics wanted of it.
 Spec = Mapping[str, Sequence[str]]
@@ -52,6 +52,15 @@ def category_shares(vocabulary: Vocabulary, prefix: str = "") -> dict[str, str]:
     return {f"{prefix}{name}_mean": share(test) for name, test in vocabulary.conditions().items()}
 
 
+def nonzero_shares(df: DataFrame, key: str) -> DataFrame:
+    """The same shares as rows of ``key``, indicator name as ``feature``, and ``value``, for what a group holds.
+
+    Counting only what occurs needs no vocabulary, so the number of categories does not matter.
+    """
+    counts = category_counts(df, by=[key]).join(aggregate(df, [key], {"n_all": "count(1)"}), key)
+    return counts.selectExpr(key, f"{INDICATOR_NAME} AS feature", "n_rows / n_all AS value")
+
+
 def segment_statistics(status: str, prefixes: Mapping[str, str], spec: Spec) -> dict[str, str]:
     """Statistics over only the rows with a given status, for each status in ``prefixes``.
 

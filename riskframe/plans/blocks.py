@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features import bureau, payments, previous
-from riskframe.features.applications import DERIVED, DEVIATION, application_expressions, pooled_applications
-from riskframe.features.matrix import encode, fit_encoding
+from riskframe.features.applications import (
+    DERIVED,
+    DEVIATION,
+    application_block,
+    application_expressions,
+    pooled_applications,
+)
+from riskframe.operators.cleaning import derive
 from riskframe.operators.columns import aggregate, features_of, project
-from riskframe.operators.encoding import INDICATOR_NAME, category_counts, fit_vocabulary, holds
+from riskframe.operators.encoding import Vocabulary, fit_vocabulary, holds, indicator_names
 from riskframe.operators.joins import attach
-from riskframe.operators.narrowing import narrowed
-from riskframe.operators.reshape import melt
-from riskframe.operators.rollups import category_shares, mean_of_profiles, statistic, statistics
+from riskframe.operators.narrowing import ColumnRange, narrowable_ranges, narrowed
+from riskframe.operators.reshape import melt, with_zeros
+from riskframe.operators.rollups import count_links, mean_of_profiles, nonzero_shares, statistic, statistics
 from riskframe.sources.folders import write_parquet
 from riskframe.sources.schemas import (
     APPLICANT,
-    APPLICATION,
     APPLICATION_TABLES,
     BALANCES,
     BUREAU,
@@ -27,17 +32,21 @@ from riskframe.sources.schemas import (
     PREVIOUS,
 )
 from riskframe.sources.tables import read_table, read_tables
-from riskframe.workspace import checkpoint, map_concurrently, output_folder
+from riskframe.workspace import checkpoint, map_concurrently, output_folder, run_concurrently
 
 
 def application_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide applicant block. Return its derived figures and the names of each row's set indicators."""
     applications = pooled_applications(read_tables(spark, data_dir, APPLICATION_TABLES))
-    encoding = fit_encoding(applications)
-    _store_narrowed(encode(applications, encoding), "application", output_dir)
-
-    vocabulary = encoding.vocabularies[APPLICATION]
-    features = application_expressions(applications, vocabulary, encoding.deviation_mean)
+    # Filling gaps with the mean does not widen a range, so one scan of the unfilled numbers gives both.
+    numbers = application_block(applications, Vocabulary({}), deviation_mean=None)
+    vocabulary, ranges = run_concurrently(
+        spark, lambda: fit_vocabulary(applications), lambda: narrowable_ranges(numbers)
+    )
+    (deviation_mean,) = (measured.mean_value for measured in ranges if measured.column_name == DEVIATION)
+    _store_narrowed(application_block(applications, vocabulary, deviation_mean), "application", output_dir, ranges)
+
+    features = application_expressions(applications, vocabulary, deviation_mean)
     shown = {name: features[name] for name in ("days_employed", *DERIVED, DEVIATION)}
     identity = {APPLICANT: APPLICANT, LABEL: LABEL}
     return project(applications, identity | shown | {"indicators": vocabulary.set_indicators()})
@@ -86,30 +95,27 @@ def installment_features(spark: SparkSession, data_dir: str, output_dir: str | N
 def bureau_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each applicant's mix of credits by status, currency and type, zero shares included."""
     credits = read_table(spark, data_dir, BUREAU)
-    shares = aggregate(credits, [APPLICANT], category_shares(fit_vocabulary(credits), bureau.PREFIX))
-    return melt(shares, features_of(shares, without=[APPLICANT]), [APPLICANT])
+    shares = with_zeros(nonzero_shares(credits, APPLICANT), APPLICANT, indicator_names(credits))
+    return derive(shares, {"feature": f"concat('{bureau.PREFIX}', feature, '_mean')"})
 
 
 def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each applicant's mix of earlier applications over all text columns, without zero shares.
-
-    Counting only what occurs needs no vocabulary, so the number of categories does not matter.
-    """
-    history = read_table(spark, data_dir, PREVIOUS)
-    sizes = aggregate(history, [APPLICANT], {"n_applications": "count(1)"})
-    counts = category_counts(history, by=[APPLICANT]).join(sizes, APPLICANT)
-    feature = f"concat('{previous.PREFIX}', {INDICATOR_NAME}, '_mean') AS feature"
-    return counts.selectExpr(APPLICANT, feature, "n_rows / n_applications AS value")
+    """Give each applicant's mix of earlier applications over all text columns, without zero shares."""
+    shares = nonzero_shares(read_table(spark, data_dir, PREVIOUS), APPLICANT)
+    return derive(shares, {"feature": f"concat('{previous.PREFIX}', feature, '_mean')"})
 
 
 def bureau_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll status shares up from month to credit to applicant, with every credit weighing the same."""
     tables = read_tables(spark, data_dir, (BUREAU, BALANCES))
-    shares = aggregate(tables[BALANCES], [CREDIT], category_shares(fit_vocabulary(tables[BALANCES])))
-    means = bureau.balance_rollup(tables[BUREAU], shares).filter("n_profiled > 0")
-    keep = [APPLICANT, "n_profiled"]
-    long = melt(means, features_of(means, without=[*keep, "n_items"]), keep)
-    return long.selectExpr(APPLICANT, "feature", "value", "n_profiled AS n_credits")
+    per_credit = checkpoint(nonzero_shares(tables[BALANCES], CREDIT))
+    links = checkpoint(count_links(tables[BUREAU], APPLICANT, CREDIT).join(per_credit, CREDIT, "left_semi"))
+    totals = aggregate(links.join(per_credit, CREDIT), [APPLICANT, "feature"], {"total": "sum(value * n_links)"})
+    sizes = aggregate(links, [APPLICANT], {"n_credits": "sum(n_links)"})
+    means = totals.join(sizes, APPLICANT).selectExpr(APPLICANT, "n_credits", "feature", "total / n_credits AS value")
+    feature = f"concat('{bureau.PREFIX}', feature, '_mean_mean') AS feature"
+    complete = with_zeros(means, APPLICANT, indicator_names(tables[BALANCES]))
+    return complete.selectExpr(APPLICANT, feature, "value", "n_credits")
 
 
 def bureau_status_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +150,8 @@ def loan_repayment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.withColumnsRenamed({"n_items": "n_loans", "n_profiled": "n_paid_loans"})
 
 
-def _store_narrowed(block: DataFrame, name: str, output_dir: str | None) -> None:
+def _store_narrowed(
+    block: DataFrame, name: str, output_dir: str | None, ranges: list[ColumnRange] | None = None
+) -> None:
     folder = output_folder(block.sparkSession, f"{name}-block", output_dir)
-    write_parquet(narrowed(block), f"{folder}/{name}.parquet")
+    write_parquet(narrowed(block, ranges), f"{folder}/{name}.parquet")

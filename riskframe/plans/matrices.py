@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.applications import pooled_applications
-from riskframe.features.matrix import encode, fit_encoding, history_blocks
+from riskframe.features.matrix import build_matrix, encode, fit_encoding, history_blocks
 from riskframe.operators.columns import features_of
-from riskframe.operators.narrowing import narrowed, row_bytes
+from riskframe.operators.correlations import correlations
+from riskframe.operators.narrowing import narrowable_ranges, narrowed, row_bytes
 from riskframe.operators.profiling import profile_numbers
 from riskframe.operators.reshape import listing
 from riskframe.sources.schemas import APPLICANT, APPLICATION, LABEL
@@ -51,6 +52,12 @@ def reload_saved_matrix(spark: SparkSession, data_dir: str, output_dir: str | No
     return profile.select("feature", "n_rows", "n_missing", "n_infinite", "min_value", "max_value", "mean_value")
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find redundant features: correlate every two columns of the matrix, the label included, where both are finite."""
+    matrix, _ = build_matrix(load_sources(spark, data_dir))
+    return correlations(matrix, features_of(matrix, without=[APPLICANT]))
+
+
 def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each block's rows, columns and uncompressed bytes, and the share that narrow types would save."""
     sources = load_sources(spark, data_dir)
@@ -60,7 +67,8 @@ def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measure(name: str) -> tuple:
         block = blocks[name]
-        rows, wide, narrow = block.count(), row_bytes(block), row_bytes(narrowed(block))
+        ranges = narrowable_ranges(block)
+        rows, wide, narrow = ranges[0].n_rows, row_bytes(block), row_bytes(narrowed(block, ranges))
         return name, rows, len(block.columns), rows * wide, rows * narrow, 1 - narrow / wide
 
     schema = "block STRING, n_rows BIGINT, n_columns INT, n_bytes BIGINT, n_bytes_narrowed BIGINT, saving DOUBLE"

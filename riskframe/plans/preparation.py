@@ -102,7 +102,7 @@ def narrow_numeric_types(spark: SparkSession, data_dir: str, output_dir: str | N
         write_parquet(narrowed(tables[name], ranges), f"{folder}/{name}.parquet")
         return ranges
 
-    rows = [(name, *found) for name, ranges in map_concurrently(spark, store, tables).items() for found in ranges]
+    rows = [(name, *found[:4]) for name, ranges in map_concurrently(spark, store, tables).items() for found in ranges]
     schema = "table_name STRING, column_name STRING, min_value DOUBLE, max_value DOUBLE, narrow_type STRING"
     return listing(spark, rows, schema)
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.features.applications import application_expressions, pooled_applications, resolve_features
 from riskframe.functions.arithmetic import probability
 from riskframe.models.cross_validation import fold_curves, plottable_curve
+from riskframe.models.explanations import explain_margins
 from riskframe.models.importance import importance_report, split_counts, top_features
 from riskframe.models.in_service import score_labelled, score_with_all, with_service_fold
 from riskframe.models.learning_curves import TRAIN_SPLIT, VALID_SPLIT, staged_auc, stopping_rounds
 from riskframe.models.nodes import ModelSet, up_to_round
 from riskframe.models.reports import write_predictions
 from riskframe.operators.cleaning import learn_mean, split_by_label
-from riskframe.operators.encoding import MISSING_LABEL, fit_vocabulary
+from riskframe.operators.encoding import MISSING_LABEL, Vocabulary, indicator_names
 from riskframe.operators.metrics import curve_areas, lift_table, operating_points, pr_curve
 from riskframe.operators.reshape import melt
 from riskframe.sources.csv_files import write_csv
@@ -38,6 +39,14 @@ def score_new_applications(spark: SparkSession, data_dir: str, output_dir: str |
     return write_predictions(unlabelled, models, resolve_features(unlabelled, models.features), path)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each unlabelled application's mean margin into that of the labelled ones and a part per feature."""
+    tables = read_tables(spark, data_dir, (*APPLICATION_TABLES, SAVED_MODELS))
+    models = ModelSet(tables[SAVED_MODELS])
+    labelled, unlabelled = split_by_label(pooled_applications(tables), LABEL)
+    return explain_margins(unlabelled, labelled, models, resolve_features(labelled, models.features), [APPLICANT])
+
+
 def out_of_fold_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return each labelled application's score from the model of its own fold."""
     path = f"{output_folder(spark, 'out-of-fold', output_dir)}/out_of_fold.parquet"
@@ -131,5 +140,5 @@ def _curve(tables: Sources, splits: Sequence[str] = (VALID_SPLIT,), period: int
 def _application_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, (*APPLICATION_TABLES, SAVED_MODELS))
     applications = pooled_applications(tables)
-    features = application_expressions(applications, fit_vocabulary(applications), deviation_mean=None)
-    return split_counts(tables[SAVED_MODELS], features)
+    numbers = application_expressions(applications, Vocabulary({}), deviation_mean=None)
+    return split_counts(tables[SAVED_MODELS], numbers, indicator_names(applications))

@@ -2,15 +2,17 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from riskframe.features.matrix import build_matrix
 from riskframe.models.in_service import score_with_all
 from riskframe.models.nodes import ModelSet
 from riskframe.operators.joins import key_filter
-from riskframe.plans import audits, blocks, preparation, signals
-from riskframe.sources.schemas import SAVED_MODELS, TEST
+from riskframe.plans import audits, blocks, matrices, preparation, saved_models, signals, updates
+from riskframe.sources.schemas import APPLICATION_TABLES, PAYMENTS, SAVED_MODELS, TEST, TRAIN
 from riskframe.sources.tables import load_sources, read_table
+from tests.support import load_tables, rows_moved, save_tables
 
 
 @pytest.fixture
@@ -72,3 +74,23 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, plan_of):
         picked = spark.range(100).join(key_filter(spark.range(10), limit), "id", "left_semi")
         assert ("BroadcastHashJoin" in operators(plan_of(picked))) == broadcast
         assert picked.count() == 10
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "scans"),
+    [
+        (blocks.application_features, APPLICATION_TABLES, 4),
+        (updates.refresh_installment_features, [PAYMENTS], 1),
+        (saved_models.score_decile_lift, [TRAIN], 1),
+        (matrices.block_sizes, [PAYMENTS], 1),
+    ],
+)
+def test_a_job_scans_its_largest_input_no_more_often_than_it_must(spark, small_dir, tmp_path, job, tables, scans):
+    stored = {name: load_tables(small_dir)[name] for name in (*APPLICATION_TABLES, PAYMENTS, SAVED_MODELS)}
+    doubled = stored | {name: pa.concat_tables([stored[name]] * 2) for name in tables}
+
+    def rows_read(content, folder):
+        return rows_moved(spark, lambda: job(spark, save_tables(content, tmp_path / folder)).collect())[0]
+
+    added = sum(len(stored[name]) for name in tables)
+    assert rows_read(doubled, "doubled") - rows_read(stored, "plain") == scans * added
