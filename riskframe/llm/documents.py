@@ -45,4 +45,5 @@ def take_back(result: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _names_aside(docs: DataFrame) -> list[str]:
-    return [name if name.lower() in ("doc_id", "text") else f"_aside_{place}" for place, name in enumerate(docs.columns)]
+    columns = enumerate(docs.columns)
+    return [name if name.lower() in ("doc_id", "text") else f"_aside_{place}" for place, name in columns]

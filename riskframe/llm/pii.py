@@ -36,7 +36,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     an id is left out. Other columns stay, unless a result has their name. An empty table gives an empty result.
     """
     fields = {name: f"span.{name}" for name in ("start", "end", "kind", "certain")}
-    judged = f"transform({candidates(TEXT)}, span -> {struct(**fields, probability=model.probability('span.features'))})"
+    fields["probability"] = model.probability("span.features")
+    judged = f"transform({candidates(TEXT)}, span -> {struct(**fields)})"
     taken = f"filter({judged}, span -> span.certain OR span.probability >= {model.threshold('span.kind')})"
     # Two generators may propose the same span. Sorting puts the surer of them last.
     again = " AND ".join(f"span.{name} <=> get(taken, place + 1).{name}" for name in ("start", "end", "kind"))

@@ -107,8 +107,8 @@ def scan_secrets(docs: DataFrame, owner: Column | str, repository: Column | str)
     and other columns are ignored. An empty table gives an empty result.
     """
     findings = secret_findings(docs, owner, repository).filter("certain OR verdict = 'live'")
-    spans = F.sort_array(F.collect_set(F.struct(*findings.drop("doc_id").columns)))
-    found = identified(docs).select("doc_id").join(findings.groupBy("doc_id").agg(spans.alias("spans")), "doc_id", "left")
+    spans = F.sort_array(F.collect_set(F.struct(*findings.drop("doc_id").columns))).alias("spans")
+    found = identified(docs).select("doc_id").join(findings.groupBy("doc_id").agg(spans), "doc_id", "left")
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 

@@ -95,7 +95,8 @@ class TextEncoder:
                 return False
 
         def split(text: str) -> list[str]:
-            return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+            normalised = normalizer.normalize_str(text) if normalizer else text
+            return [word for word, _ in splitter.pre_tokenize_str(normalised)]
 
         pairs = [pair for lefts, rights in (*_SEPARATE, ("éßя×", " ")) for pair in product(lefts, rights)]
         return splitter is not None and all(
