@@ -16,7 +16,7 @@ from riskframe.functions.literals import numbers
 from riskframe.llm.batches import flat_lists, slices
 from riskframe.llm.bit_planes import BITS, bits_of, close_pairs
 from riskframe.llm.components import component_roots
-from riskframe.llm.documents import texts
+from riskframe.llm.documents import identified, texts
 from riskframe.llm.skew import salted_lookup
 from riskframe.operators.joins import key_filter
 from riskframe.operators.reshape import union_all
