@@ -76,7 +76,7 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes:
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch["text"], bucket_bytes):
-                yield from _window_parcels(batch[part].sort_by("doc_id"), window, buckets)
+                yield from _window_parcels(batch[part], window, buckets)
 
     def find_repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for repeats in _repeats_in_bucket(parcels, bucket_bytes // 4):
@@ -85,7 +85,9 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes:
     def merge(parcels: pa.Table) -> pa.Table:
         return _intervals(join_places([unpack_places(packed.as_py()) for packed in parcels["places"]]), window)
 
-    by_hash = corpus.mapInArrow(send_windows, _PARCEL).repartition(buckets, "bucket").groupBy("bucket")
+    # In a fixed order, a task that is run again settles the same repeats itself and so sends the same parcels.
+    parcels = corpus.sortWithinPartitions("doc_id").mapInArrow(send_windows, _PARCEL)
+    by_hash = parcels.repartition(buckets, "bucket").groupBy("bucket")
     by_document = by_hash.applyInArrow(find_repeats, _PARCEL).groupBy("bucket")
     return by_document.applyInArrow(merge, f"doc_id BIGINT, removed {_INTERVALS}")
 
