@@ -1,7 +1,7 @@
 """Removes passages that already occurred, in the same document or in one with a smaller id.
 
-Every window of words is hashed, and Spark brings equal hashes together to count them. A row per window would
-shuffle many times the corpus, so windows travel in parcels, one per bucket, at under ten bytes each.
+Every window of words is hashed, and Spark brings equal hashes together to count them. The repeats then go back
+to their documents, where they merge into intervals. Windows travel in parcels, at under ten bytes each.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from riskframe.llm.batches import byte_slices, groups, list_rows
 from riskframe.llm.documents import TEXT, identified, spare_name, texts
 from riskframe.llm.expressions import WORD
-from riskframe.llm.word_windows import Places, bucket_of, hash_windows, join_places, split_off_repeats, unpack_places
+from riskframe.llm.window_parcels import PARCEL, ParcelPost, places_in
+from riskframe.llm.word_windows import Places, hash_windows, join_places, split_off_repeats, unpack_places
 
 WINDOW_WORDS = 20
 BUCKET_BYTES = 6 << 20
 
 _MIN_BUCKETS = 16
-# A parcel without hashes holds windows that are already known to be repeats.
-_PARCEL = "bucket INT, hashes BINARY, places BINARY"
-_PARCEL_FIELDS = pa.schema({"bucket": pa.int32(), "hashes": pa.binary(), "places": pa.binary()})
 _INTERVALS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 
@@ -71,48 +69,34 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes:
     """
     corpus = texts(docs)
     size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / bucket_bytes), _MIN_BUCKETS)
+    post = ParcelPost(max(math.ceil(size / bucket_bytes), _MIN_BUCKETS))
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch["text"], bucket_bytes):
-                yield from _window_parcels(batch[part], window, buckets)
+                yield from _window_parcels(batch[part], window, post)
 
-    def find_repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for repeats in _repeats_in_bucket(parcels, bucket_bytes // 4):
-            yield _repeat_parcels(repeats, buckets)
+    def find_repeats(bucket: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for repeats in map(Places.in_order, _repeats_in_bucket(parcels, bucket_bytes // 4)):
+            yield post.pack(bucket[0].as_py(), repeats.doc_ids, repeats)
 
     def merge(parcels: pa.Table) -> pa.Table:
-        return _intervals(join_places([unpack_places(packed.as_py()) for packed in parcels["places"]]), window)
+        return _intervals(places_in(parcels), window)
 
     # In a fixed order, a task that is run again settles the same repeats itself and so sends the same parcels.
-    parcels = corpus.sortWithinPartitions("doc_id").mapInArrow(send_windows, _PARCEL)
-    by_hash = parcels.repartition(buckets, "bucket").groupBy("bucket")
-    by_document = by_hash.applyInArrow(find_repeats, _PARCEL).groupBy("bucket")
+    by_hash = post.deliver(corpus.sortWithinPartitions("doc_id").mapInArrow(send_windows, PARCEL))
+    by_document = post.deliver(by_hash.applyInArrow(find_repeats, PARCEL))
     return by_document.applyInArrow(merge, f"doc_id BIGINT, removed {_INTERVALS}")
 
 
-def _window_parcels(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _window_parcels(docs: pa.RecordBatch, window: int, post: ParcelPost) -> Iterator[pa.RecordBatch]:
     """Settle the repeats among these documents at once, so that a very common window leaves them only once."""
-    hashes, routes, places = hash_windows(docs["doc_id"].to_numpy(), docs["text"], window)
+    doc_ids = docs["doc_id"].to_numpy()
+    hashes, routes, places = hash_windows(doc_ids, docs["text"], window)
     earliest, repeats = split_off_repeats(hashes, places)
-    hashes, places = hashes[earliest], places.take(earliest)
-    parcels = [
-        {"bucket": bucket, "hashes": hashes[chosen].tobytes(), "places": places.take(chosen).packed()}
-        for bucket, chosen in groups(bucket_of(routes[earliest], buckets))
-    ]
-    yield pa.RecordBatch.from_pylist(parcels, _PARCEL_FIELDS)
-    yield _repeat_parcels(repeats, buckets)
-
-
-def _repeat_parcels(repeats: Places, buckets: int) -> pa.RecordBatch:
-    """Address repeats to the buckets of their documents."""
     repeats = repeats.in_order()
-    parcels = [
-        {"bucket": bucket, "places": repeats.take(chosen).packed()}
-        for bucket, chosen in groups(bucket_of(repeats.doc_ids, buckets))
-    ]
-    return pa.RecordBatch.from_pylist(parcels, _PARCEL_FIELDS)
+    yield post.pack(doc_ids[0], routes[earliest], places.take(earliest), hashes[earliest])
+    yield post.pack(doc_ids[0], repeats.doc_ids, repeats)
 
 
 def _repeats_in_bucket(parcels: Iterator[pa.RecordBatch], at_once: int) -> Iterator[Places]:

@@ -86,11 +86,6 @@ def split_off_repeats(hashes: np.ndarray, places: Places) -> tuple[np.ndarray, P
     return earliest, places.take(shared[1:][follows & elsewhere])
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Deal 64-bit keys evenly, in the smallest integer type, which sorts fastest."""
-    return ((keys.view(np.uint64) * np.uint64(_BASES[0]) >> 24) % buckets).astype(np.min_scalar_type(buckets))
-
-
 def _rolled(values: np.ndarray, base: int, window: int) -> np.ndarray:
     """``sum(values[i + j] * base ** j)`` for every i: the rolling update, as a difference of prefix sums."""
     powers = np.cumprod(np.full(len(values), base, np.uint64))

@@ -20,8 +20,12 @@ def removed_words(docs, window):
     return removed
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(20, 1 << 20), (3, 4000), (1, 1 << 20)])
-def test_every_later_window_goes_and_nothing_else(spark, window, bucket_bytes):
+@pytest.mark.parametrize(
+    ("window", "bucket_bytes", "relayed"), [(20, 2**20, False), (3, 4000, False), (1, 2**20, False), (3, 9000, True)]
+)
+def test_every_later_window_goes_and_nothing_else(spark, monkeypatch, window, bucket_bytes, relayed):
+    if relayed:
+        monkeypatch.setattr("riskframe.llm.window_parcels.MAX_DIRECT_BUCKETS", 4)
     passage = prose(0, 60)
     docs = [(number, f"{prose(number, 30)} {passage}\n{prose(-number - 99, number)}") for number in range(50, 0, -1)]
     docs += [(60, "la " * 5000), (61, " ".join(passage.split()[:19])), (62, " ".join(passage.split()[5:25])), *ODD_DOCS]
