@@ -21,6 +21,7 @@ GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
 _LINE = ("line_id", "file_name", "line_no")
 _IS_RECORD = "line_no != 1 AND line_text != ''"
+_FOREIGN = "'the header of the file differs from the declared columns'"
 _UNQUOTED_FIELDS = f"transform({split_fields('line_text')}, field -> {unquoted('field')})"
 
 
@@ -29,7 +30,8 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], required: tuple[str,
 
     Headers and empty lines are skipped, and short lines are padded with NULL. A record is bad if it has
     too many fields, holds a value that does not fit its column, or lacks a ``required`` value. Only bad
-    records keep their ``line_text``, and have a ``reason``. ``lines`` may be a stream.
+    records, and headers that name other columns, keep their ``line_text`` and have a ``reason``. ``lines`` may
+    be a stream.
     """
     fields = f"transform({_UNQUOTED_FIELDS}, field -> {unless_missing('field')}) AS _fields"
     texts = {name: f"get(_fields, {position})" for position, name in enumerate(types)}
@@ -45,11 +47,10 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], required: tuple[str,
     }
     faults |= {f"{quote(name)} IS NULL": f"{name} is missing" for name in required}
     first_fault = " ".join(f"WHEN {fault} THEN {text(reason)}" for fault, reason in faults.items())
-    checked = typed.selectExpr("*", f"if({_IS_RECORD}, CASE {first_fault} END, NULL) AS reason")
-    return checked.selectExpr(
+    reason = f"CASE WHEN {_IS_RECORD} THEN CASE {first_fault} END WHEN {_is_foreign_header(types)} THEN {_FOREIGN} END"
+    return typed.selectExpr("*", f"{reason} AS reason").selectExpr(
         *_LINE,
-        f"CASE WHEN reason IS NOT NULL THEN '{BAD}' WHEN {_IS_RECORD} THEN '{GOOD}' "
-        f"ELSE '{SKIPPED}' END AS verdict",
+        f"if({_IS_RECORD}, if(reason IS NULL, '{GOOD}', '{BAD}'), '{SKIPPED}') AS verdict",
         "reason",
         "if(reason IS NULL, NULL, line_text) AS line_text",
         *map(quote, types),
@@ -61,22 +62,34 @@ def parse_files(lines: DataFrame, types: Mapping[str, str], required: tuple[str,
 
     Under another header the fields could mean anything, so all records of such a file are bad.
     """
-    expected = array(map(text, types), "STRING")
-    headers = lines.filter("line_no = 1")
-    foreign = headers.filter(f"transform({_UNQUOTED_FIELDS}, name -> lower(name)) != {expected}")
+    foreign = lines.filter(_is_foreign_header(types))
     if foreign.isEmpty():
         return parse_lines(lines, types, required)
     files = foreign.select("file_name")
     rejected = lines.join(files, "file_name", "left_semi").selectExpr(
         *_LINE,
         f"if({_IS_RECORD}, '{BAD}', '{SKIPPED}') AS verdict",
-        f"if({_IS_RECORD}, 'the header of the file differs from the declared columns', NULL) AS reason",
+        f"if({_IS_RECORD}, {_FOREIGN}, NULL) AS reason",
         f"if({_IS_RECORD}, line_text, NULL) AS line_text",
     )
     accepted = parse_lines(lines.join(files, "file_name", "left_anti"), types, required)
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def under_their_headers(stored: DataFrame) -> DataFrame:
+    """Give stored results of ``parse_lines`` the verdicts that ``parse_files`` would have given.
+
+    A stream may see a file's header after its records, so it can only reject such a file when it is read.
+    """
+    foreign = stored.filter(f"verdict = '{SKIPPED}' AND reason IS NOT NULL").select("file_name")
+    if foreign.isEmpty():
+        return stored
+    marked = stored.join(derive(foreign.distinct(), {"_foreign": "true"}), "file_name", "left")
+    rejected = f"_foreign AND verdict != '{SKIPPED}'"
+    verdicts = {"reason": f"if({rejected}, {_FOREIGN}, reason)", "verdict": f"if({rejected}, '{BAD}', verdict)"}
+    return derive(marked, verdicts).select(*map(quote, stored.columns))
+
+
 def store_by_verdict(parsed: DataFrame, path: str) -> DataFrame:
     """Store parsed lines in one pass, with good records and the quarantine as partitions, and return them."""
     spark = parsed.sparkSession
@@ -129,3 +142,7 @@ def infer_file_types(lines: DataFrame) -> DataFrame:
         "n_records",
         "n_records - coalesce(n_present, 0) AS n_missing",
     )
+
+
+def _is_foreign_header(types: Mapping[str, str]) -> str:
+    return f"line_no = 1 AND transform({_UNQUOTED_FIELDS}, name -> lower(name)) != {array(map(text, types), 'STRING')}"

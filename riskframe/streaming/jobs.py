@@ -12,7 +12,7 @@ from riskframe.features.applications import DEVIATION
 from riskframe.models.in_service import score_with_all
 from riskframe.models.nodes import ModelSet
 from riskframe.operators.columns import aggregate
-from riskframe.sources.deliveries import BAD, GOOD, SKIPPED, parse_lines
+from riskframe.sources.deliveries import BAD, GOOD, SKIPPED, parse_lines, under_their_headers
 from riskframe.sources.schemas import (
     APPLICANT,
     BALANCES,
@@ -36,13 +36,14 @@ from riskframe.workspace import output_folder
 def stream_bureau_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate delivered lines as they arrive, and account for every line of every file.
 
-    Good records and the quarantine are partitions of one table, so a batch commits both or neither.
+    Good records and the quarantine are partitions of one table, so a batch commits both or neither. Read that
+    table through ``under_their_headers``, which rejects the files whose header names other columns.
     """
     parsed = parse_lines(stream_table(spark, data_dir, DELIVERIES), BUREAU_TYPES, (CREDIT, APPLICANT))
     stored = append_to_table(parsed, output_folder(spark, "bureau-ingest", output_dir), ["verdict"]).catch_up()
     counts = {f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in (GOOD, BAD, SKIPPED)}
     largest = {"amt_credit_sum_max": f"max(if(verdict = '{GOOD}', amt_credit_sum, NULL))"}
-    return aggregate(stored, ["file_name"], counts | largest)
+    return aggregate(under_their_headers(stored), ["file_name"], counts | largest)
 
 
 def stream_installment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,14 @@ from riskframe.features.matrix_files import read_matrix
 from riskframe.operators.reshape import listing
 from riskframe.sources import folders
 from riskframe.sources.csv_files import read_csv, read_texts, write_csv
-from riskframe.sources.deliveries import good_records, infer_file_types, parse_files, quarantined
+from riskframe.sources.deliveries import (
+    good_records,
+    infer_file_types,
+    parse_files,
+    parse_lines,
+    quarantined,
+    under_their_headers,
+)
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import SOURCE_TABLES
 from riskframe.sources.tables import load_sources, read_stored, read_table
@@ -111,6 +118,9 @@ def test_every_record_is_either_returned_or_quarantined_with_its_reason(spark):
         ("usual", 6, "x is not a valid DOUBLE", "4,five"),
         ("usual", 7, "id is missing", ",6"),
     ]
+    as_streamed = under_their_headers(parse_lines(lines, {"id": "BIGINT", "x": "DOUBLE"}, ("id",)))
+    for view in (good_records, quarantined):
+        assert rows(view(as_streamed).drop("line_text")) == rows(view(parsed).drop("line_text"))
 
 
 def test_each_file_is_inferred_under_its_own_header(spark):
