@@ -16,7 +16,7 @@ from riskframe.llm.neighbours import nearest_neighbours
 from riskframe.llm.packing import pack_sequences
 from riskframe.llm.pii import redact_personal_data, starter_model
 from riskframe.llm.quality import fit_ngram_weights, judge_quality
-from riskframe.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskframe.llm.sentence_pieces import encode_pieces
 from riskframe.llm.sharding import assign_shards, rendezvous_shard
 from riskframe.llm.simhash import near_duplicate_groups
 from riskframe.llm.spans import listed
@@ -133,10 +133,8 @@ def token_files(
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece, decode it again, and say whether the same text came back."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(_documents(spark, data_dir), model), model)
-    round_trip = "crc32(CAST(text AS BINARY)) = text_crc32 AS round_trip"
-    return decoded.selectExpr("doc_id", "CAST(size(ids) AS BIGINT) AS n_tokens", "ids", round_trip)
+    encoded = encode_pieces(_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.selectExpr("doc_id", "CAST(size(ids) AS BIGINT) AS n_tokens", "ids", "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

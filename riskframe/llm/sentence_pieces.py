@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,7 +33,7 @@ _CHUNK_LIST = pa.list_(pa.struct({"chunk": pa.string(), "entries": _STATES, "exi
 
 
 def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Give ``doc_id``, the ``ids`` of the whole text, and ``text_crc32``, against which a decoding can be checked.
+    """Give ``doc_id``, the ``ids`` of the whole text, and ``round_trip``: whether they decode to that text again.
 
     The model is a BPE or unigram one with byte fallback. A text of over ``chunk_chars`` characters is spread
     over tasks; a shorter one is a single chunk, whose states are known. BPE ids are exactly SentencePiece's.
@@ -43,18 +44,23 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     """
     model = Path(model_path).read_bytes()
     _require_usable(SentencePieceProcessor(model_proto=model), chunk_chars)
-    lattice = per_worker(docs.sparkSession, PieceLattice, model)
+    lattice, speller = (per_worker(docs.sparkSession, build, model) for build in (PieceLattice, _Speller))
 
+    # Decoding in the same function saves each task a second Python worker, and the ids a trip through the JVM.
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                normalised = [lattice().processor.normalize(text) for text in batch["text"][part].to_pylist()]
-                yield batch[part].drop_columns("text").append_column("ids", list_rows(*lattice().encode(normalised)))
+                doc_ids, originals = batch[part].columns
+                ids = list_rows(*lattice().encode([lattice().processor.normalize(text.as_py()) for text in originals]))
+                round_trip = pc.equal(speller().spell(ids), originals.cast(pa.binary()))
+                yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "round_trip": round_trip})
 
-    corpus = texts(docs).withColumn("text_crc32", F.crc32(F.col("text").cast("binary")))
+    corpus = texts(docs)
     is_giant = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
-    whole = corpus.filter(~is_giant).mapInArrow(encode, "doc_id BIGINT, text_crc32 BIGINT, ids ARRAY<INT>")
-    return whole.unionByName(_encode_in_chunks(corpus.filter(is_giant), lattice, chunk_chars))
+    whole = corpus.filter(~is_giant).mapInArrow(encode, "doc_id BIGINT, ids ARRAY<INT>, round_trip BOOLEAN")
+    chunked = _encode_in_chunks(corpus.filter(is_giant).withColumn("digest", F.xxhash64("text")), lattice, chunk_chars)
+    checked = decode_pieces(chunked, model_path).selectExpr("doc_id", "ids", "xxhash64(text) = digest AS round_trip")
+    return whole.unionByName(checked)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -117,7 +123,7 @@ def _encode_in_chunks(giants: DataFrame, lattice: Callable[[], PieceLattice], ch
     def in_order(column: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("chunk_no", column)))[column]
 
-    document, chunk = ["row_no", "doc_id", "text_crc32"], ["row_no", "chunk_no"]
+    document, chunk = ["row_no", "doc_id", "digest"], ["row_no", "chunk_no"]
     numbered = giants.withColumn("row_no", F.monotonically_increasing_id())
     listed = numbered.select(*document, F.posexplode_outer(split("text")).alias("chunk_no", "parts"))
     chunks = checkpoint(listed.select(*document, "chunk_no", "parts.*")).repartition(*chunk)
