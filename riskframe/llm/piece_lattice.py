@@ -90,15 +90,22 @@ class PieceLattice:
         best, latest = self._forward(characters, np.arange(len(characters)), begins[:, None], before[:, None])
         return best[:, ends] + self._weigh(latest[:, ends], after)
 
-    def trace(self, chunk: str, entry: State, exit_: State) -> np.ndarray:
-        """The ids on the best path after an entry, up to and including the exit's piece."""
-        characters, (begin, before), (end, after) = code_points(chunk), entry, exit_
-        first, _ = self._shared_stretch(characters, begin, end)
-        head, _ = self._best_paths(characters[begin:first], np.array([0, first - begin]), before)
-        rest, _ = self.encode([chunk[first:end]])
-        # The last chunk of a text ends without a piece.
-        closing, _ = self._with_bytes(np.full(int(end < len(chunk)), after, np.int32), characters[end : end + 1])
-        return np.concatenate([head, rest, closing])
+    def trace(self, chunks: Sequence[str], entries: Sequence[State], exits: Sequence[State]) -> list[np.ndarray]:
+        """For each chunk, the ids on the best path after its entry, up to and including its exit's piece.
+
+        Only a chunk's head depends on the entry. The rest of all the chunks is encoded together, like whole texts.
+        """
+        heads, rests, closings = [], [], []
+        for chunk, (begin, before), (end, after) in zip(chunks, entries, exits):
+            characters = code_points(chunk)
+            first, _ = self._shared_stretch(characters, begin, end)
+            heads.append(self._best_paths(characters[begin:first], np.array([0, first - begin]), before)[0])
+            rests.append(chunk[first:end])
+            # The last chunk of a text ends without a piece.
+            initial = characters[end : end + 1]
+            closings.append(self._with_bytes(np.full(len(initial), after, np.int32), initial)[0])
+        ids, offsets = self.encode(rests)
+        return [np.concatenate(parts) for parts in zip(heads, np.split(ids, offsets[1:-1]), closings)]
 
     def _cuts(self, characters: np.ndarray) -> np.ndarray:
         return self._separate.take(_slot(characters[:-1], characters[1:]))

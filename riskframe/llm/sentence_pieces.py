@@ -117,8 +117,10 @@ def _encode_in_chunks(giants: DataFrame, lattice: Callable[[], PieceLattice], ch
 
     @F.arrow_udf("ARRAY<INT>")
     def trace(batch: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-        rows = zip(batch, entries.to_pylist(), exits.to_pylist())
-        return pa.array([lattice().trace(chunk.as_py(), *states) for chunk, *states in rows], pa.list_(pa.int32()))
+        paths = []
+        for part in byte_slices(batch, _TEXT_BYTES_AT_ONCE):
+            paths += lattice().trace(*(column[part].to_pylist() for column in (batch, entries, exits)))
+        return pa.array(paths, pa.list_(pa.int32()))
 
     def in_order(column: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("chunk_no", column)))[column]
