@@ -58,23 +58,26 @@ def scores_of(matrix, nodes):
 
 def test_leaf_limits_relax_below_a_thousand_rows():
     assert (leaf_limits(999), leaf_limits(1_000)) == (RELAXED_LIMITS, TUNED_LIMITS)
-    assert ClassCounts(80, 920).min_weight_share() == ClassCounts(920, 80).min_weight_share() == 39.3259775 / 460
+    assert ClassCounts(64, 736).min_leaf_rows() == 5
+    assert {ClassCounts(8 * scale, 92 * scale).min_leaf_rows() for scale in (10, 15, 80)} == {535}
 
 
-@pytest.mark.parametrize("size", [999, 1_000, 1_500])
-def test_every_leaf_keeps_the_limits_of_its_size_and_the_signal_is_still_learned(spark, size):
+@pytest.mark.parametrize(
+    ("size", "top_risk", "can_split"), [(999, 0.5, True), (1_000, 0.5, False), (1_000, 1, True), (1_500, 0.5, True)]
+)
+def test_every_leaf_keeps_the_limits_and_the_signal_is_learned_if_they_allow_a_split(spark, size, top_risk, can_split):
     debt, luck = "pmod(xxhash64(id, 1), 1000) / 1000", "pmod(xxhash64(id, 2), 1000) / 1000"
-    defaulted = f"CAST({luck} < pow({debt}, 6) / 2 AS INT)"
+    defaulted = f"CAST({luck} < {top_risk} * pow({debt}, 6) AS INT)"
     table = spark.range(-500, size).selectExpr("id", f"{debt} AS debt", f"{defaulted} AS y")
     laid_out = TrainingSet.with_holdout(table, "id", "y", "id < 0")
     labels, scores = scores_of(table, boost(laid_out, HOLDOUT, BoostingSettings(), rounds=1))
-    assert pairwise_roc_auc(labels[:500], scores[:500]) >= 0.7
+    limits, row_weight = leaf_limits(size), labels[500:].var()
+    assert can_split == (size * row_weight >= 2 * limits.min_child_weight)
+    assert can_split == (pairwise_roc_auc(labels[:500], scores[:500]) >= 0.7) == (len(set(scores)) > 1)
 
-    labels, scores, limits = labels[500:], scores[500:], leaf_limits(size)
-    curvature = 0.25 * np.where(labels == 1, (labels == 0).sum() / labels.sum(), 1)
-    lightest = min(curvature[scores == leaf].sum() for leaf in set(scores))
-    assert limits.min_child_weight <= lightest and (lightest < TUNED_LIMITS.min_child_weight) == (size < 1_000)
-    assert np.unique(scores, return_counts=True)[1].min() >= limits.min_child_samples
+    smallest = np.unique(scores[500:], return_counts=True)[1].min()
+    assert smallest >= limits.min_child_samples and smallest * row_weight >= limits.min_child_weight
+    assert (smallest * row_weight < TUNED_LIMITS.min_child_weight) == (size < 1_000)
 
 
 def test_gaps_of_a_mostly_zero_feature_can_go_with_its_high_values(spark):

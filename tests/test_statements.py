@@ -1,6 +1,7 @@
 """Every job with a fixed result against the DuckDB SQL that states it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -50,11 +51,25 @@ def bare_dir(small_dir, tmp_path_factory):
     return save_tables(tables, tmp_path_factory.mktemp("bare"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir, bare_dir):
+    """The jobs of the selected tests, started a few at a time, because each spends most of its time planning."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], rough_dir if "odd_rows" in item.name else bare_dir) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_equals_its_statement_on_odd_rows(spark, rough_dir, name):
-    assert_same_rows(JOBS[name](spark, rough_dir), run_sql(statement(name), rough_dir))
+def test_job_equals_its_statement_on_odd_rows(results, rough_dir, name):
+    assert_same_rows(results[name, rough_dir].result(), run_sql(statement(name), rough_dir))
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_job_equals_its_statement_on_empty_tables_and_one_class(spark, bare_dir, name):
-    assert_same_rows(JOBS[name](spark, bare_dir), run_sql(statement(name), bare_dir))
+def test_job_equals_its_statement_on_empty_tables_and_one_class(results, bare_dir, name):
+    assert_same_rows(results[name, bare_dir].result(), run_sql(statement(name), bare_dir))
