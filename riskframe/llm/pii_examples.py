@@ -97,7 +97,8 @@ class _Writer(random.Random):
         if draw < 0.68:
             return None, self.choice(_ANNOUNCEMENTS[kind]), self.choice(["##", "19##", "#####", "#.##.#"]), ""
         shape = self.choice(shapes[kind] if draw < 0.84 else _LOOK_ALIKES)
-        return None, self.choice(["", self.choice(_THINGS)]), shape, self.choice(["", "", f" {self.choice(_UNITS)}"])
+        trail = self.choice(["", "", f" {self.choice(_UNITS)}", f" {self.value(shape)}"])
+        return None, self.choice(["", self.choice(_THINGS)]), shape, trail
 
     def filler(self) -> str:
         return " ".join(self.part("w") for _ in range(self.randint(1, 6)))

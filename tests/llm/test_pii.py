@@ -77,6 +77,7 @@ def test_the_model_weighs_format_and_context(spark):
         "Send it to DE89 3704 0044 0532 0130 00 soon.": "Send it to [IBAN] soon.",
         "My card number 4111111111111112 failed.": "My card number [CARD] failed.",
         "We counted 4111111111111112 of them.": "We counted 4111111111111112 of them.",
+        "See 4111111111111112 4111111111111111 here.": "See 4111111111111112 [CARD] here.",
         "Version 2.0 of 1999 sold 120 000 units.": "Version 2.0 of 1999 sold 120 000 units.",
         "\ufeff😀 kim@10.0.0.1 é\ufeff 10.0.0.2\ufeff": "\ufeff😀 [EMAIL] é\ufeff [IP]\ufeff",
         "": "",
