@@ -35,7 +35,7 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], required: tuple[str,
     """
     fields = f"transform({_UNQUOTED_FIELDS}, field -> {unless_missing('field')}) AS _fields"
     texts = {name: f"get(_fields, {position})" for position, name in enumerate(types)}
-    typed = lines.selectExpr(*_LINE, "line_text", fields).selectExpr(
+    typed = lines.selectExpr(*_LINE, "line_text", fields, f"{_is_foreign_header(types)} AS _foreign").selectExpr(
         "*", *(f"{strictly_typed(raw, types[name])} AS {quote(name)}" for name, raw in texts.items())
     )
 
@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], required: tuple[str,
     }
     faults |= {f"{quote(name)} IS NULL": f"{name} is missing" for name in required}
     first_fault = " ".join(f"WHEN {fault} THEN {text(reason)}" for fault, reason in faults.items())
-    reason = f"CASE WHEN {_IS_RECORD} THEN CASE {first_fault} END WHEN {_is_foreign_header(types)} THEN {_FOREIGN} END"
+    reason = f"CASE WHEN {_IS_RECORD} THEN CASE {first_fault} END WHEN _foreign THEN {_FOREIGN} END"
     return typed.selectExpr("*", f"{reason} AS reason").selectExpr(
         *_LINE,
         f"if({_IS_RECORD}, if(reason IS NULL, '{GOOD}', '{BAD}'), '{SKIPPED}') AS verdict",
