@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import byte_slices, groups, list_rows
+from riskframe.llm.batches import byte_slices, list_rows
 from riskframe.llm.documents import TEXT, identified, spare_name, texts
 from riskframe.llm.expressions import WORD
 from riskframe.llm.window_parcels import PARCEL, ParcelPost, places_in

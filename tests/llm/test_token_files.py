@@ -53,7 +53,8 @@ def test_stream_vbyte_round_trip(lists):
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, splitter, cuts_words):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file(name))
     tokenizer.pre_tokenizer = splitter or tokenizer.pre_tokenizer
-    parts = [*string.printable, *"   aaeéßΣİ×\u0301\u0338\xa0\x85\x1c\u2003漢😀", "'s", "'ll", "<|endoftext|>", "the "]
+    parts = [*string.printable, *"   aaeéßΣİ×\u0301\u0338\xa0\x85\x1c\u2003漢😀"]
+    parts += ["'s", "'ll", "<|endoftext|>", "the "]
     draw = random.Random(5)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(3000)]
 
