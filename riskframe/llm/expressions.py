@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from riskframe.functions import literals
 
-# A word is a run of anything but ASCII white space.
-WORD = literals.text(r"[^\x20\x09-\x0D]+")
+# A word is a run of anything but ASCII white space: the blank, and the characters from tab to carriage return.
+WORD = literals.text(r"\S+")
 
 
 def let(body: str, /, **bindings: str) -> str:

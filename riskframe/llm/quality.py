@@ -43,8 +43,7 @@ def fit_ngram_weights(
     weights are 0 and every document scores 0.
     """
     marks = key_filter(trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)))
-    marked = texts(docs).join(marks, "doc_id", "left").selectExpr("is_trusted", f"{_ngrams('text', buckets)} AS ngrams")
-    ngrams = marked.selectExpr("is_trusted", "explode_outer(ngrams) AS bucket")
+    ngrams = _ngram_rows(texts(docs).join(marks, "doc_id", "left"), buckets)
     counts = ngrams.groupBy("bucket").agg(F.count("is_trusted"), F.count("bucket")).dropna().collect()
 
     trusted_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
@@ -89,24 +88,60 @@ def judge_quality(docs: DataFrame, weights: Sequence[float], min_score: float =
     return with_fields(identified(docs), F.expr(measured))
 
 
+def _tokens(text: str) -> str:
+    """Runs of punctuation are tokens of their own, and case counts."""
+    return f"regexp_extract_all({text}, {_TOKEN}, 0)"
+
+
+def _bucket(buckets: int, *token_hashes: str) -> str:
+    combined = token_hashes[0] if len(token_hashes) == 1 else f"hash({', '.join(token_hashes)})"
+    return f"pmod({combined}, {buckets})"
+
+
 def _ngrams(text: str, buckets: int) -> str:
-    """The buckets of all unigrams and bigrams. Runs of punctuation are tokens of their own, and case counts."""
-    unigrams = f"transform(tokens, token -> pmod(token, {buckets}))"
-    bigrams = f"transform(slice(tokens, 2, size(tokens)), (token, last) -> pmod(hash(tokens[last], token), {buckets}))"
-    tokens = f"transform(regexp_extract_all({text}, {_TOKEN}, 0), token -> hash(token))"
-    return let(f"concat({unigrams}, {bigrams})", tokens=tokens)
+    """The buckets of all unigrams and bigrams of a text."""
+    unigram, bigram = _bucket(buckets, "token"), _bucket(buckets, "tokens[last]", "token")
+    unigrams = f"transform(tokens, token -> {unigram})"
+    bigrams = f"transform(slice(tokens, 2, size(tokens)), (token, last) -> {bigram})"
+    return let(f"concat({unigrams}, {bigrams})", tokens=f"transform({_tokens(text)}, token -> hash(token))")
+
+
+def _ngram_rows(marked: DataFrame, buckets: int) -> DataFrame:
+    """The same buckets as rows, beside ``is_trusted``. Having no lambda, this is compiled, and takes half the time."""
+    split = marked.selectExpr("is_trusted", f"{_tokens('text')} AS tokens")
+    neighbours = "inline_outer(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, successor)"
+    unigram = f"if(token IS NULL, NULL, {_bucket(buckets, 'hash(token)')})"
+    bigram = f"if(successor IS NULL, NULL, {_bucket(buckets, 'hash(token)', 'hash(successor)')})"
+    pairs = split.selectExpr("is_trusted", neighbours)
+    return pairs.selectExpr("is_trusted", f"explode(array({unigram}, {bigram})) AS bucket")
 
 
 def _repeated_words(word_list: str) -> str:
-    """Sorting puts equal windows side by side. Most texts have none, and skip it."""
-    firsts = f"sequence(1, size({word_list}) - {REPEAT_WINDOW - 1})"
-    windows = f"transform({firsts}, first -> concat_ws(' ', slice({word_list}, first, {REPEAT_WINDOW})))"
-    has_equal = "item.phrase IN (get(ordered, place - 1).phrase, get(ordered, place + 1).phrase)"
+    """Most texts have no two windows with one hash. In the others, just those windows are spelled out and compared."""
+    by_hash = struct(key="window_hash", first="first")
+    by_phrase = struct(key=f"array_join(slice({word_list}, first + 1, {REPEAT_WINDOW}), ' ')", first="first")
     covered = let(
         "aggregate(gains, 0L, (total, gain) -> total + gain)",
-        ordered=f"sort_array(transform(windows, (phrase, first) -> {struct(phrase='phrase', first='first')}))",
-        starts=f"sort_array(filter(ordered, (item, place) -> {has_equal}).first)",
+        suspects=_found_twice(f"transform(windows, (window_hash, first) -> {by_hash})"),
+        starts="sort_array({})".format(_found_twice(f"transform(suspects, first -> {by_phrase})")),
         gains=f"transform(starts, (first, place) -> least({REPEAT_WINDOW}, get(starts, place + 1) - first))",
     )
-    counted = let(f"if(size(array_distinct(windows)) = size(windows), 0L, {covered})", windows=windows)
+    all_differ = "size(array_distinct(windows)) = size(windows)"
+    counted = let(f"if({all_differ}, 0L, {covered})", windows=_window_hashes(word_list, REPEAT_WINDOW))
     return f"if(size({word_list}) > {REPEAT_WINDOW}, {counted}, 0L)"
+
+
+def _window_hashes(word_list: str, width: int) -> str:
+    """A hash for each window, made from those of its two halves, which overlap if ``width`` is odd."""
+    if width == 1:
+        return f"transform({word_list}, word -> xxhash64(word))"
+    step = width // 2
+    fronts, backs = f"slice(halves, 1, size(halves) - {step})", f"slice(halves, {step + 1}, size(halves))"
+    joined = f"zip_with({fronts}, {backs}, (front, back) -> shiftleft(front, {step}) ^ back)"
+    return let(joined, halves=_window_hashes(word_list, width - step))
+
+
+def _found_twice(windows: str) -> str:
+    """The ``first`` of each window whose ``key`` another has too. Sorting puts those side by side."""
+    has_equal = "item.key IN (get(ordered, place - 1).key, get(ordered, place + 1).key)"
+    return let(f"filter(ordered, (item, place) -> {has_equal}).first", ordered=f"sort_array({windows})")

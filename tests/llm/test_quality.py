@@ -1,12 +1,13 @@
 """The quality measures against plain Python, and the likelihood ratio on held-out labels."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
 
-from riskframe.llm import jobs
+from riskframe.llm import jobs, quality
 from riskframe.llm.quality import fit_ngram_weights, judge_quality
 from riskframe.operators.reshape import listing
 from tests.llm.corpus import ODD_DOCS, data_folder, prose, table, with_ids, words_of
@@ -42,8 +43,20 @@ def test_measures_and_verdicts_without_any_trusted_text(spark, tmp_path):
     assert rows(jobs.quality_verdicts(spark, data_folder(spark, tmp_path, docs))) == expected
 
 
+@pytest.mark.parametrize("all_hashes_collide", [False, True])
+def test_repeated_words_are_exact_whatever_the_hashes(spark, monkeypatch, all_hashes_collide):
+    if all_hashes_collide:
+        monkeypatch.setattr(quality, "_window_hashes", lambda words, width: f"array_repeat(0L, size({words}) - 7)")
+    draw = random.Random(0)
+    # The last two look like white space, but are parts of words.
+    blanks = " \t\n\x0b\x0c\r" * 8 + "\x1c\xa0"
+    docs = [(size, "".join(draw.choice("ab") + draw.choice(blanks) for _ in range(size))) for size in range(120)]
+    measured = judge_quality(table(spark, docs), [0.0]).select("doc_id", "n_words", "n_repeat_words")
+    assert rows(measured) == [(doc_id, len(words_of(text)), plain_measures(text)[4]) for doc_id, text in docs]
+
+
 def test_scores_worked_by_hand(spark):
-    docs = table(spark, [(1, "good good"), (2, "bad"), (3, "good bad")])
+    docs = table(spark, [(1, "good good"), (2, "bad"), (3, "good bad"), (4, " ")])
     trusted = listing(spark, [(1,), (1,), (None,), (77,)], "doc_id BIGINT")
     scores = judge_quality(docs, fit_ngram_weights(docs, trusted, pseudo_count=1)).select("doc_id", "score")
 
@@ -51,7 +64,7 @@ def test_scores_worked_by_hand(spark):
         return math.log((in_trusted + 1) / (in_all * 3 / 7 + 1))
 
     good, bad = weight(2, 3), weight(0, 2)
-    expected = {1: (2 * good + weight(1, 1)) / 3, 2: bad, 3: (good + bad + weight(0, 1)) / 3}
+    expected = {1: (2 * good + weight(1, 1)) / 3, 2: bad, 3: (good + bad + weight(0, 1)) / 3, 4: 0}
     assert dict(scores.collect()) == pytest.approx(expected, abs=1e-4)
 
 
