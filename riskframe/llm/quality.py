@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import literals
 from riskframe.llm.documents import TEXT, identified, texts, with_fields
 from riskframe.llm.expressions import WORD, let, struct, words
-from riskframe.operators.joins import key_filter
+from riskframe.llm.id_sets import mark_listed
 
 BUCKETS = 1 << 14
 PSEUDO_COUNT = 10.0
@@ -42,9 +42,8 @@ def fit_ngram_weights(
     ``pseudo_count`` draws thinly observed buckets towards no preference. Without any trusted text, all
     weights are 0 and every document scores 0.
     """
-    marks = key_filter(trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)))
-    ngrams = _ngram_rows(texts(docs).join(marks, "doc_id", "left"), buckets)
-    counts = ngrams.groupBy("bucket").agg(F.count("is_trusted"), F.count("bucket")).dropna().collect()
+    ngrams = _ngram_rows(mark_listed(texts(docs), trusted, "is_trusted"), buckets)
+    counts = ngrams.groupBy("bucket").agg(F.count_if("is_trusted"), F.count("bucket")).dropna().collect()
 
     trusted_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
     weights = [0.0] * buckets

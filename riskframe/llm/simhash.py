@@ -16,7 +16,8 @@ from riskframe.functions.literals import numbers
 from riskframe.llm.batches import flat_lists, slices
 from riskframe.llm.bit_planes import BITS, bits_of, close_pairs
 from riskframe.llm.components import component_roots
-from riskframe.llm.documents import identified, texts
+from riskframe.llm.documents import identified, spare_name, texts
+from riskframe.llm.id_sets import mark_listed
 from riskframe.llm.skew import salted_lookup
 from riskframe.operators.joins import key_filter
 from riskframe.operators.reshape import union_all
@@ -56,13 +57,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     The texts are shuffled only if the ids to take out are too many to broadcast.
     """
     copies = checkpoint(near_duplicate_groups(docs, shingle_words, radius).groupBy("doc_id", "component_id").count())
-
-    def rows_where(condition: str, how: str) -> DataFrame:
-        ids = key_filter(copies.filter(condition).select("doc_id"))
-        return identified(docs).join(ids, "doc_id", how).select(docs["*"])
-
-    single = rows_where("doc_id != component_id OR count > 1", "left_anti")
-    return single.union(rows_where("doc_id = component_id AND count > 1", "left_semi").dropDuplicates(["doc_id"]))
+    rows, goes = identified(docs), spare_name(docs)
+    marked = mark_listed(rows, copies.filter("doc_id != component_id OR count > 1"), goes)
+    repeated = key_filter(copies.filter("doc_id = component_id AND count > 1").select("doc_id"))
+    once_each = rows.join(repeated, "doc_id", "left_semi").select(docs["*"]).dropDuplicates(["doc_id"])
+    return marked.filter(f"NOT {goes}").drop(goes).union(once_each)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
