@@ -14,6 +14,16 @@ from pyspark.sql import SparkSession
 Built = TypeVar("Built")
 
 
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system.
+
+    Their allocators keep it for themselves, and Spark reuses its Python workers. Without this, a worker holds the
+    peaks of both through all later stages, even while it is idle.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts when rows lie end to end, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

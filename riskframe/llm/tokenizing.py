@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.batches import binary_rows, byte_slices, flat_bytes, per_worker
+from riskframe.llm.batches import binary_rows, byte_slices, flat_bytes, per_worker, release_memory
 from riskframe.llm.documents import texts
 from riskframe.llm.unit_cache import UnitCache
 
@@ -45,6 +45,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, packed_as: np.dt
                 ended = np.insert(ids.astype(packed_as), offsets[1:], end_id)
                 packed = binary_rows(ended, offsets + np.arange(len(offsets)))
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": packed})
+        release_memory()
 
     return texts(docs).mapInArrow(encode, "doc_id BIGINT, ids BINARY")
 
