@@ -14,14 +14,19 @@ from pyspark.sql import SparkSession
 Built = TypeVar("Built")
 
 
-def release_memory() -> None:
-    """Hand what Arrow and NumPy have freed back to the system.
+def releasing_memory(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compute a task's lazy ``results`` with one allocator for Arrow and NumPy, and then hand its free memory back.
 
-    Their allocators keep it for themselves, and Spark reuses its Python workers. Without this, a worker holds the
-    peaks of both through all later stages, even while it is idle.
+    Arrow's own allocator keeps much of what is freed even when asked not to, and Spark reuses its Python workers.
+    Without this, a worker holds the peaks of both libraries through all later stages, even while it is idle.
     """
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(usual)
+        shared.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

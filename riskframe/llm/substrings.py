@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import byte_slices, list_rows, release_memory
+from riskframe.llm.batches import byte_slices, list_rows, releasing_memory
 from riskframe.llm.documents import TEXT, identified, spare_name, texts
 from riskframe.llm.expressions import WORD
 from riskframe.llm.window_parcels import PARCEL, ParcelPost, places_in
@@ -72,15 +72,12 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes:
     post = ParcelPost(max(math.ceil(size / bucket_bytes), _MIN_BUCKETS))
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in byte_slices(batch["text"], bucket_bytes):
-                yield from _window_parcels(batch[part], window, post)
-        release_memory()
+        parts = (batch[part] for batch in batches for part in byte_slices(batch["text"], bucket_bytes))
+        return releasing_memory(parcels for part in parts for parcels in _window_parcels(part, window, post))
 
     def find_repeats(bucket: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for repeats in map(Places.in_order, _repeats_in_bucket(parcels, bucket_bytes // 4)):
-            yield post.pack(bucket[0].as_py(), repeats.doc_ids, repeats)
-        release_memory()
+        found = map(Places.in_order, _repeats_in_bucket(parcels, bucket_bytes // 4))
+        return releasing_memory(post.pack(bucket[0].as_py(), repeats.doc_ids, repeats) for repeats in found)
 
     def merge(parcels: pa.Table) -> pa.Table:
         return _intervals(places_in(parcels), window)

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.batches import binary_rows, byte_slices, flat_bytes, per_worker, release_memory
+from riskframe.llm.batches import binary_rows, byte_slices, flat_bytes, per_worker, releasing_memory
 from riskframe.llm.documents import texts
 from riskframe.llm.unit_cache import UnitCache
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 # Most tokenizers never join a character on the left of one of these pairs to one on its right.
 _SEPARATE = (
     (string.ascii_letters + string.digits + string.punctuation, string.whitespace),
@@ -45,9 +45,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, packed_as: np.dt
                 ended = np.insert(ids.astype(packed_as), offsets[1:], end_id)
                 packed = binary_rows(ended, offsets + np.arange(len(offsets)))
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": packed})
-        release_memory()
 
-    return texts(docs).mapInArrow(encode, "doc_id BIGINT, ids BINARY")
+    return texts(docs).mapInArrow(lambda batches: releasing_memory(encode(batches)), "doc_id BIGINT, ids BINARY")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -49,7 +49,8 @@ class UnitCache:
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._units) + np.arange(len(new))
         encoded = [self._encode(new[part]) for part in byte_slices(new, _NEW_BYTES_AT_ONCE)]
-        self._units, self._ids = pa.concat_arrays([self._units, new]), pa.concat_arrays([self._ids, *encoded])
+        self._units = pa.concat_arrays([self._units, new])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return rows
 
     def _forget(self) -> None:
