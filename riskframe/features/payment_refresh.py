@@ -22,10 +22,14 @@ def summarise_payments(payments: DataFrame, *by: str) -> DataFrame:
     """All that the stored block needs of some payments, from one scan, separately for each ``by`` group.
 
     Rows with ``per_applicant`` hold an applicant's moments. The others list the schedule versions.
+
+    A task keeps the moments of every applicant that it meets in memory, and any part of a table in date order
+    meets most of them. So the payments are first dealt by applicant. Rebalancing lets Spark split a dominant one.
     """
     applicant = [*by, APPLICANT]
     figures = {"per_applicant": f"grouping({VERSION}) = 1", PAYMENT_COUNT: "count(1)"} | _MOMENTS
-    levels = with_measures(payments).groupingSets([applicant, [*applicant, VERSION]], *applicant, VERSION)
+    dealt = payments.hint("rebalance", APPLICANT)
+    levels = with_measures(dealt).groupingSets([applicant, [*applicant, VERSION]], *applicant, VERSION)
     return levels.agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
 
 

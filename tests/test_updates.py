@@ -1,6 +1,7 @@
 """Stored tables that later batches and deliveries bring up to date."""
 
-from riskframe.features.payment_refresh import StoredPaymentBlock
+from riskframe.features.payment_refresh import StoredPaymentBlock, summarise_payments
+from riskframe.features.payments import with_measures
 from riskframe.plans.updates import merge_bureau_deliveries
 from riskframe.sources.deliveries import quarantined
 from riskframe.sources.schemas import APPLICANT, BUREAU_TYPES, PAYMENTS
@@ -28,6 +29,26 @@ def test_a_refresh_survives_a_crash_and_a_replay_and_touches_only_its_applicants
     assert rows(block.moments.changed_by(1).select(APPLICANT)) == rows(recent.select(APPLICANT).distinct())
 
 
+def test_no_task_summarises_most_applicants_or_all_payments_of_a_dominant_one(spark, monkeypatch):
+    session, tasks = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", 12)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200b")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    figures = "num_instalment_version", "days_instalment", "days_entry_payment", "amt_instalment", "amt_payment"
+    payments = session.range(0, 12_000, numPartitions=12).selectExpr(
+        f"if(id % 3 = 0, -1, id % 500) AS {APPLICANT}", *(f"double(id % 7) AS {name}" for name in figures)
+    )
+
+    def watched(grouped):
+        tasks.extend(grouped.select(APPLICANT).rdd.glom().collect())
+        return with_measures(grouped)
+
+    monkeypatch.setattr("riskframe.features.payment_refresh.with_measures", watched)
+    counts = summarise_payments(payments).filter("per_applicant").select(APPLICANT, "instal_count").collect()
+    assert dict(counts) == {-1: 4_000} | dict.fromkeys(range(500), 16)
+    assert max(map(len, tasks)) <= 2_000 and max(len(set(task)) for task in tasks) < 100
+
+
 def test_merging_the_same_deliveries_again_changes_nothing(spark, rough_dir, tmp_path):
     first = merge_bureau_deliveries(spark, rough_dir, str(tmp_path)).toArrow()
     written = file_times(tmp_path / "credits")
